@@ -12,7 +12,7 @@ from hirescope.config import NA_TOKENS
 # White space as Python's str.strip sees it: Unicode White_Space plus the four separators 1C-1F.
 _WS = r"[\s\x{1c}-\x{1f}]"
 _STRIP = rf"(?U)\A{_WS}+|{_WS}+\z"
-_WS_RUN = rf"(?U){_WS}+"
+WS_RUN = rf"(?U){_WS}+"
 
 
 def strip(c: Column) -> Column:
@@ -22,7 +22,7 @@ def strip(c: Column) -> Column:
 
 def collapse_ws(c: Column) -> Column:
     """Turns every run of white space into one space."""
-    return F.regexp_replace(c, _WS_RUN, " ")
+    return F.regexp_replace(c, WS_RUN, " ")
 
 
 def na_to_null(c: Column) -> Column:
@@ -45,4 +45,4 @@ def has_letter_or_digit(c: Column) -> Column:
 
 def word_count(c: Column) -> Column:
     """Number of white-space separated words."""
-    return F.size(F.filter(F.split(c, _WS_RUN), lambda w: w != ""))
+    return F.size(F.filter(F.split(c, WS_RUN), lambda w: w != ""))

@@ -120,13 +120,13 @@ def clean_postings(records: DataFrame, semantics: Semantics = DEFAULT) -> DataFr
     return df.withColumns(scores)
 
 
-def latest_per_posting(records: DataFrame, order=("scraped_at", "run_id")) -> DataFrame:
-    """One row per job_url: the record with the greatest (scraped_at, run_id).
+def latest_per_posting(records: DataFrame, order=("scraped_at", "run_id"), keys=("job_url",)) -> DataFrame:
+    """One row per key (job_url): the record with the greatest (scraped_at, run_id).
 
     A row_number filter lets Spark cut each partition to its local winners before the shuffle
     (a window group limit), so repeats of a posting cost little network.
     """
-    w = Window.partitionBy("job_url").orderBy(*[F.col(c).desc() for c in order])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
     return records.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 

@@ -35,7 +35,9 @@ def clean_description(text: Column, min_length: int = 150) -> Column:
     lines = F.transform(F.split(before_skills_label(text), LINE_BREAK), strip)
     kept = F.filter(lines, lambda ln: (ln != "") & keep_line(ln))
     joined = strip(collapse_ws(F.array_join(kept, " ")))
-    return F.when(F.length(joined) > min_length, joined)
+    # Wrapping in a one-element array keeps a single reference to `joined`, so Catalyst does not
+    # inline (and evaluate) the whole cleaning twice.
+    return F.get(F.filter(F.array(joined), lambda t: F.length(t) > min_length), 0)
 
 
 def is_valid_description(text: Column) -> Column:

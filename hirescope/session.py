@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -62,3 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared checkpoint root, for state and staged tables of a job."""
     return "/".join([checkpoint_root(spark), *parts])
+
+
+def source_state_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """State folder of a job over one source (checkpoints, change logs, commit records)."""
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return work_dir(spark, "state", job, digest)

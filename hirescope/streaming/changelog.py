@@ -8,14 +8,12 @@ store) this makes the sink exactly-once. The current table is the newest version
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirescope import schemas
-from hirescope.session import work_dir
+from hirescope.session import source_state_dir
 
 
 def stream_of(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,11 +27,10 @@ def stream_of(spark: SparkSession, source_dir: str, name: str, max_files_per_tri
 
 def state_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """Checkpoint and sink folder of a streaming job over one source, below the shared root."""
-    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return work_dir(spark, "streams", job, digest)
+    return source_state_dir(spark, f"stream-{job}", source_dir)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -51,7 +48,7 @@ class ChangeLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         full = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType(), True)])
-        if not _exists(spark, self.path):
+        if not path_exists(spark, self.path):
             return spark.createDataFrame([], full)
         return spark.read.schema(self.schema).parquet(self.path).select(
             *self.schema.fieldNames(), F.col("batch").cast("long"))

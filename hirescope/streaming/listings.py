@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from hirescope import schemas
 from hirescope.operators import listings as L
-from hirescope.streaming.changelog import _exists, run_available, state_dir, stream_of
+from hirescope.streaming.changelog import path_exists, run_available, state_dir, stream_of
 
 PARSED = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("spec_id", T.LongType()),
@@ -43,6 +43,6 @@ def listings_live(spark: SparkSession, source_dir: str, max_files_per_trigger: i
          .partitionBy("run_id").parquet(listings_path))
 
     run_available(pages.writeStream.foreachBatch(fold), f"{root}/checkpoint")
-    if not _exists(spark, listings_path):
+    if not path_exists(spark, listings_path):
         return spark.createDataFrame([], schemas.LISTINGS)
     return spark.read.schema(schemas.LISTINGS).parquet(listings_path).select(*L.LISTING_COLUMNS)
