@@ -43,8 +43,8 @@ def salary_histogram(jobs: DataFrame, bins: int = 20) -> DataFrame:
     arithmetic, so a value on a bin edge always falls in the upper bin.
     """
     hist = salary_counts(jobs)
-    lo0 = hist.select(F.min("v")).scalar()
-    hi0 = hist.select(F.max("v")).scalar()
+    bounds = hist.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo0, hi0 = bounds.getField("lo"), bounds.getField("hi")
     same = lo0 == hi0
     lo = F.when(same, lo0 - F.lit(0.5).cast("decimal(3,1)")).otherwise(lo0)
     hi = F.when(same, hi0 + F.lit(0.5).cast("decimal(3,1)")).otherwise(hi0)

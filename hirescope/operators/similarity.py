@@ -89,6 +89,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 5
                .select("job_url", F.least("label", F.coalesce("pulled", "label")).alias("label")))
         if round_no % checkpoint_every == 0:
             new = new.checkpoint()
+
         changed = new.join(labels.withColumnRenamed("label", "old"), "job_url") \
             .filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new
@@ -98,6 +99,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 5
 
 
 def repost_chains(jobs: DataFrame, description: Column) -> DataFrame:
-    labels = connected_components(jobs.select("job_url"), repost_keys(jobs, description))
+    """Chains of reposts: connected components of postings linked by an equal cleaned description
+    or an equal (company key, title, location); chain_id is the least job_url of the chain."""
+    # Edges are materialised once, so the rounds below do not re-derive them from the records.
+    edges = repost_keys(jobs, description).checkpoint()
+    nodes = jobs.select("job_url").checkpoint()
+    labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("chain_size"))
     return labels.join(sizes, "label").select("job_url", F.col("label").alias("chain_id"), "chain_size")
