@@ -15,6 +15,7 @@ from hirescope import config
 from hirescope.config import DEFAULT, Semantics
 from hirescope.functions.text import contains_any, na_to_null, strip
 from hirescope.schemas import DETAIL_TEXT_COLUMNS, JOBS_COLUMNS
+from hirescope.session import spread
 
 
 def location_clean(location: Column) -> Column:
@@ -132,5 +133,6 @@ def latest_per_posting(records: DataFrame, order=("scraped_at", "run_id"), keys=
 
 def build_jobs(records: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
     """Posting records to the jobs table: the latest record of each posting, cleaned."""
-    latest = latest_per_posting(records.select("job_url", "run_id", "scraped_at", *DETAIL_TEXT_COLUMNS))
+    latest = latest_per_posting(spread(records.select("job_url", "run_id", "scraped_at", *DETAIL_TEXT_COLUMNS),
+                                       "job_url"))
     return clean_postings(latest, semantics).select(*JOBS_COLUMNS)

@@ -2,8 +2,9 @@
 
 The parse UDF returns candidate strings per field; which candidate wins (first accepted selector,
 salary tiers, the key-skills label) is decided here by native array expressions, so the rules are
-inspectable in the plan and stay out of Python. Pages are parsed where they are stored and the
-HTML is dropped before any shuffle.
+inspectable in the plan and stay out of Python. Pages are parsed where they are stored (a source
+with fewer partitions than cores is first spread over them) and the HTML is dropped before any
+keyed shuffle.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from hirescope import config
 from hirescope.functions.text import contains_any, strip
 from hirescope.functions.udfs import parse_detail
 from hirescope.operators.descriptions import clean_description
+from hirescope.session import spread
 
 FETCH_KEYS = ("fetch_id", "run_id", "job_url", "fetched_at", "stored_at", "status")
 
 
 def parsed_details(detail_pages: DataFrame) -> DataFrame:
     """Every fetch with its parse result (`p`); a failed fetch has a parse error 'no page'."""
-    return detail_pages.select(*FETCH_KEYS, parse_detail(F.col("html")).alias("p"))
+    return spread(detail_pages).select(*FETCH_KEYS, parse_detail(F.col("html")).alias("p"))
 
 
 def _first_line(c: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hirescope import config
 from hirescope.functions.udfs import parse_cards
+from hirescope.session import spread
 
 CARD_FIELDS = ("job_title", "company", "location", "experience", "posted_time")
 
@@ -42,7 +43,7 @@ def crawl_frontier(specs: DataFrame) -> DataFrame:
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Listing pages with their cards parsed (NULL for a failed fetch) and the HTML dropped."""
     cards = parse_cards(F.col("html"), F.col("url"))
-    return pages.select("page_id", "run_id", "spec_id", "city", "city_rank", "page_no", "url", "fetched_at",
+    return spread(pages).select("page_id", "run_id", "spec_id", "city", "city_rank", "page_no", "url", "fetched_at",
                         cards.alias("cards")).withColumn(
         "n_cards", F.when(F.col("cards").isNotNull(), F.size("cards")))
 

@@ -7,7 +7,7 @@ whose size does not grow with the number of postings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.operators.aggregates import unpivot_rows
@@ -40,23 +40,28 @@ def salary_histogram(jobs: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width bins from the least to the greatest disclosed salary; the last bin is closed.
 
     A constant salary is widened by 0.5 on each side. Bin numbers are computed in exact decimal
-    arithmetic, so a value on a bin edge always falls in the upper bin.
+    arithmetic, so a value on a bin edge always falls in the upper bin. The bounds come from the
+    (salary, count) histogram, whose size is bounded by the distinct salaries, so the jobs table is
+    read once.
     """
     hist = salary_counts(jobs)
-    bounds = hist.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
-    lo0, hi0 = bounds.getField("lo"), bounds.getField("hi")
-    same = lo0 == hi0
-    lo = F.when(same, lo0 - F.lit(0.5).cast("decimal(3,1)")).otherwise(lo0)
-    hi = F.when(same, hi0 + F.lit(0.5).cast("decimal(3,1)")).otherwise(hi0)
-    width = hi - lo
-    bin_no = F.least(F.lit(bins), (F.floor(F.lit(bins) * (F.col("v") - lo) / width) + 1).cast("int"))
-    counts = hist.groupBy(bin_no.alias("bin")).agg(F.sum("w").alias("jobs"))
-    edges = (hist.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-             .filter(lo0.isNotNull()))
-    start = (lo + (F.col("bin") - 1) * width / bins).cast("double")
-    end = (lo + F.col("bin") * width / bins).cast("double")
-    return (edges.join(F.broadcast(counts), "bin", "left")
-            .select("bin", start.alias("bin_start"), end.alias("bin_end"),
+    everything = Window.partitionBy()
+    h = hist.select("v", "w", F.min("v").over(everything).alias("lo0"), F.max("v").over(everything).alias("hi0"))
+    half = F.lit(0.5).cast("decimal(3,1)")
+    same = F.col("lo0") == F.col("hi0")
+    h = h.select("v", "w", F.when(same, F.col("lo0") - half).otherwise(F.col("lo0")).alias("lo"),
+                 F.when(same, F.col("hi0") + half).otherwise(F.col("hi0")).alias("hi"))
+    width = F.col("hi") - F.col("lo")
+    bin_no = F.least(F.lit(bins), (F.floor(F.lit(bins) * (F.col("v") - F.col("lo")) / width) + 1).cast("int"))
+    counts = h.groupBy(bin_no.alias("bin")).agg(F.sum("w").alias("jobs"), F.first("lo").alias("lo"),
+                                                F.first("hi").alias("hi"))
+    bounds = counts.agg(F.first("lo").alias("lo"), F.first("hi").alias("hi")).filter(F.col("lo").isNotNull())
+    edges = bounds.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "hi")
+    start = (F.col("lo") + (F.col("bin") - 1) * width / bins).cast("double")
+    end = (F.col("lo") + F.col("bin") * width / bins).cast("double")
+    # At most `bins` rows on each side.
+    return (edges.join(F.broadcast(counts.select("bin", "jobs")), "bin", "left")
+            .select(F.col("bin").cast("int"), start.alias("bin_start"), end.alias("bin_end"),
                     F.coalesce(F.col("jobs"), F.lit(0)).cast("long").alias("jobs"))
             .orderBy("bin"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from hirescope.functions import csv_records
 from hirescope.functions.text import na_to_null
 from hirescope.operators.cleaning import clean_postings, latest_per_posting
+from hirescope.session import spread
 from hirescope.schemas import DETAIL_TEXT_COLUMNS, JOB_DETAILS_COLUMNS, JOBS, JOBS_COLUMNS
 
 cloudpickle.register_pickle_by_value(csv_records)
@@ -36,7 +37,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def export_records(exports: DataFrame) -> DataFrame:
     """Every data record of every exported file: export keys, row_no, the ten cells, reason."""
-    split = exports.select("export_id", "run_id", "exported_at", split_csv(F.col("content")).alias("s"))
+    split = spread(exports).select("export_id", "run_id", "exported_at", split_csv(F.col("content")).alias("s"))
     recs = split.select("export_id", "run_id", "exported_at", F.col("s.header").alias("header"),
                         F.explode("s.records").alias("r"))
     cells = {}

@@ -22,8 +22,8 @@ def load_table(df: DataFrame, name: str = "jobs", location_root: str | None = No
 
     All rows are written in one job to a new folder first. Only after that write has succeeded is
     the old table dropped and recreated over the new folder, so a failed load leaves the previous
-    table untouched and never a partial one. Folders of earlier loads made by this process are
-    removed once replaced; older ones are left to the retention policy of the warehouse.
+    table untouched and never a partial one. This process keeps its previous load and removes older
+    ones it made; loads of other processes are left to the retention policy of the warehouse.
     """
     spark = df.sparkSession
     root = (location_root or f"{warehouse_dir(spark)}/{name}_loads").rstrip("/")
@@ -32,10 +32,12 @@ def load_table(df: DataFrame, name: str = "jobs", location_root: str | None = No
     df.write.mode("errorifexists").parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
-    previous = _OWN_LOADS.setdefault(name, [])
-    for old in previous:
-        _remove_own_folder(spark, old)
-    previous[:] = [path]
+    # The previous load stays, so a DataFrame read from it before this call still works; older
+    # loads made by this process are removed.
+    loads = _OWN_LOADS.setdefault(name, [])
+    loads.append(path)
+    while len(loads) > 2:
+        _remove_own_folder(spark, loads.pop(0))
     return spark.table(name)
 
 
