@@ -140,3 +140,28 @@ def failed_detail_pages(listing_rows: DataFrame, detail_pages: DataFrame) -> Dat
     return (joined.filter(F.coalesce(F.col("_arrived"), F.lit(0)) == 0)
             .select("run_id", "job_url", n.alias("attempts"), F.col("last_status").cast("int"),
                     F.when(n == 0, "missing").otherwise("fetch_failed").alias("error")))
+
+
+def field_sources(listing_rows: DataFrame, fields: DataFrame) -> DataFrame:
+    """Per run and field: how many job-detail records took the value from the listing, the page's
+    selectors or its metadata block, or found none; a drop in 'page' flags a broken selector."""
+    pages = latest_success(fields)
+    joined = listing_rows.select("run_id", "job_url", F.nullif(strip(F.col("company")), F.lit("")).alias("lc")).join(
+        pages, ["run_id", "job_url"])
+
+    def source(listing, page, meta):
+        expr = F.when(listing.isNotNull(), "listing") if listing is not None else None
+        expr = expr.when(page.isNotNull(), "page") if expr is not None else F.when(page.isNotNull(), "page")
+        return expr.when(meta.isNotNull(), "metadata").otherwise("missing")
+
+    per_field = [
+        ("company", source(F.col("lc"), F.col("page_company"), F.col("meta_company"))),
+        ("location", source(None, F.col("page_location"), F.col("meta_location"))),
+        ("experience", source(None, F.col("page_experience"), F.col("meta_experience"))),
+        ("salary", source(None, F.col("page_salary"), F.col("meta_salary"))),
+        ("key_skills", source(None, F.col("key_skills"), F.lit(None))),
+        ("job_description", source(None, F.col("job_description"), F.lit(None))),
+    ]
+    rows = joined.select("run_id", F.inline(F.array(*[F.struct(F.lit(n).alias("field"), s.alias("source"))
+                                                      for n, s in per_field])))
+    return rows.groupBy("run_id", "field", "source").agg(F.count(F.lit(1)).alias("postings"))

@@ -24,6 +24,36 @@ def _design(jobs: DataFrame) -> list[Column]:
     return cols
 
 
+def _solve(stats, p: int) -> np.ndarray:
+    xtx = np.zeros((p, p))
+    for i in range(p):
+        for j in range(i, p):
+            xtx[i, j] = xtx[j, i] = float(stats[f"a{i}_{j}"] or 0)
+    xty = np.array([float(stats[f"b{i}"] or 0) for i in range(p)])
+    return np.linalg.pinv(xtx, rcond=1e-10, hermitian=True) @ xty
+
+
+def skill_premium_by_level(jobs: DataFrame) -> DataFrame:
+    """Least-squares premiums of the eleven skills fitted separately within each experience level.
+
+    One grouped aggregate yields the normal equations of every level (a 12 x 13 system each); the
+    driver solves one small system per level, of which there are at most four.
+    """
+    spark = jobs.sparkSession
+    rows = jobs.filter(F.col("salary_lpa_min").isNotNull())
+    x = _design(rows)[:1 + len(SKILL_NAMES)]
+    y = F.col("salary_lpa_min").cast("decimal(12,2)")
+    p = len(x)
+    sums = [F.sum(x[i] * x[j]).alias(f"a{i}_{j}") for i in range(p) for j in range(i, p)]
+    sums += [F.sum(x[i] * y).alias(f"b{i}") for i in range(p)]
+    out = []
+    for stats in rows.groupBy("experience_level").agg(F.count(F.lit(1)).alias("n"), *sums).collect():
+        coef = _solve(stats, p)
+        out += [(stats["experience_level"], t, float(c), int(stats["n"]))
+                for t, c in zip(("intercept", *SKILL_NAMES), coef)]
+    return spark.createDataFrame(out, "experience_level string, term string, coefficient double, n bigint")
+
+
 def skill_premium(jobs: DataFrame) -> DataFrame:
     """Coefficients of salary on intercept, the eleven skill flags and three level indicators."""
     spark = jobs.sparkSession
@@ -38,12 +68,7 @@ def skill_premium(jobs: DataFrame) -> DataFrame:
     schema = "term string, coefficient double, n bigint"
     if n == 0:
         return spark.createDataFrame([], schema)
-    xtx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            xtx[i, j] = xtx[j, i] = float(stats[f"a{i}_{j}"] or 0)
-    xty = np.array([float(stats[f"b{i}"] or 0) for i in range(p)])
-    coef = np.linalg.pinv(xtx, rcond=1e-10, hermitian=True) @ xty
+    coef = _solve(stats, p)
     return spark.createDataFrame([(t, float(c), n) for t, c in zip(TERMS, coef)], schema)
 
 

@@ -74,28 +74,33 @@ def repost_keys(jobs: DataFrame, description: Column) -> DataFrame:
     return keys.select("job_url", F.explode("ks").alias("key")).filter(F.col("key").isNotNull())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 50,
-                         checkpoint_every: int = 3) -> DataFrame:
-    """Least job_url of each connected component over posting-key edges (label propagation).
-
-    Each round moves the least label from postings to keys and back; it stops when no label
-    changes. Lineage is cut with a reliable checkpoint every few rounds.
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200,
+                         checkpoint_every: int = 2) -> DataFrame:
+    """Least job_url of each connected component over posting-key edges.
+
+    Each round moves the least label from postings to keys and back, then lets every posting take
+    the label of its label (pointer jumping), which halves path lengths, so a chain of length d
+    settles in about log d rounds. It stops when no label changes; lineage is cut with a reliable
+    checkpoint every few rounds. Labels that have not settled after `max_rounds` raise an error
+    rather than being returned incomplete.
     """
     labels = nodes.select("job_url", F.col("job_url").alias("label"))
     for round_no in range(1, max_rounds + 1):
         key_label = edges.join(labels, "job_url").groupBy("key").agg(F.min("label").alias("label"))
         pulled = edges.join(key_label, "key").groupBy("job_url").agg(F.min("label").alias("pulled"))
-        new = (labels.join(pulled, "job_url", "left")
-               .select("job_url", F.least("label", F.coalesce("pulled", "label")).alias("label")))
+        stepped = (labels.join(pulled, "job_url", "left")
+                   .select("job_url", F.least("label", F.coalesce("pulled", "label")).alias("label")))
+        parent = stepped.select(F.col("job_url").alias("label"), F.col("label").alias("grand"))
+        new = (stepped.join(parent, "label", "left")
+               .select("job_url", F.least("label", F.coalesce("grand", "label")).alias("label")))
         if round_no % checkpoint_every == 0:
             new = new.checkpoint()
-
         changed = new.join(labels.withColumnRenamed("label", "old"), "job_url") \
             .filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def repost_chains(jobs: DataFrame, description: Column) -> DataFrame:

@@ -48,3 +48,9 @@ def pages_to_jobs(spark, source_dir):
     records = job_details(spark, source_dir).select(
         "job_url", "run_id", F.col("fetched_at").alias("scraped_at"), *DETAIL_TEXT_COLUMNS)
     return clean_postings(records).select(*JOBS_COLUMNS)
+
+
+def detail_field_sources(spark, source_dir):
+    """Per run and field, where the job details' values came from (listing, page, metadata, none)."""
+    fields = D.page_fields(D.parsed_details(_details(spark, source_dir)))
+    return D.field_sources(listings(spark, source_dir), fields)

@@ -99,3 +99,12 @@ def test_failed_detail_pages_reasons(spark, data_root):
     from hirescope.plans import scrape
     rows = scrape.failed_detail_pages(spark, f"{data_root}/sf0.01").collect()
     assert rows and all((r.attempts == 0) == (r.error == "missing") for r in rows)
+
+
+def test_field_sources_cover_every_record(spark, data_root):
+    from hirescope.plans import scrape
+    sf = f"{data_root}/sf0.01"
+    sources = scrape.detail_field_sources(spark, sf)
+    n = scrape.job_details(spark, sf).count()
+    per_field = {r.field: r.total for r in sources.groupBy("field").agg(F.sum("postings").alias("total")).collect()}
+    assert per_field and all(v == n for v in per_field.values())

@@ -77,3 +77,26 @@ def test_run_merge_is_order_independent_and_idempotent(spark, data_root):
     expected = build_jobs(records)
     got = store.jobs()
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_long_chain_settles(spark):
+    """A path of 40 postings, each linked only to the next, forms one chain."""
+    n = 40
+    edges = spark.createDataFrame([(f"p{i:02d}", f"k{i}") for i in range(n - 1)]
+                                  + [(f"p{i + 1:02d}", f"k{i}") for i in range(n - 1)], "job_url string, key string")
+    nodes = spark.createDataFrame([(f"p{i:02d}",) for i in range(n)], "job_url string")
+    labels = {r.label for r in similarity.connected_components(nodes, edges).collect()}
+    assert labels == {"p00"}
+
+
+def test_premium_by_level_matches_numpy(spark, data_root):
+    from hirescope.plans.warehouse import jobs
+    j = jobs(spark, f"{data_root}/sf0.01")
+    got = {(r.experience_level, r.term): r.coefficient for r in models.skill_premium_by_level(j).collect()}
+    pdf = j.filter(F.col("salary_lpa_min").isNotNull()).toPandas()
+    cols = ["sql", "python", "excel", "power_bi", "tableau", "machine_learning", "statistics", "aws", "azure",
+            "data_visualization", "data_analysis"]
+    for level, part in pdf.groupby("experience_level"):
+        x = np.column_stack([np.ones(len(part))] + [part[c].to_numpy(float) for c in cols])
+        coef = np.linalg.lstsq(x, part.salary_lpa_min.astype(float).to_numpy(), rcond=None)[0]
+        assert np.allclose([got[(level, t)] for t in ("intercept", *models.SKILL_NAMES)], coef, atol=1e-6)
