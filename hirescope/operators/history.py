@@ -34,11 +34,17 @@ def posting_lifecycle(records: DataFrame) -> DataFrame:
 
 
 def run_summary(records: DataFrame) -> DataFrame:
-    """Per run: time span, records, distinct postings and postings first seen in that run."""
-    runs = records.groupBy("run_id").agg(
-        F.min("scraped_at").alias("started_at"), F.max("scraped_at").alias("ended_at"),
-        F.count(F.lit(1)).alias("records"), F.count_distinct("job_url").alias("postings"))
-    first = (records.groupBy("job_url").agg(F.min(F.struct("scraped_at", "run_id")).alias("_first"))
+    """Per run: time span, records, distinct postings and postings first seen in that run.
+
+    Both figures come from one (run, posting) pre-aggregate, so the records are read and shuffled
+    once; a large run only meets partial aggregates.
+    """
+    pre = records.groupBy("run_id", "job_url").agg(
+        F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"), F.count(F.lit(1)).alias("n"))
+    runs = pre.groupBy("run_id").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"),
+        F.sum("n").cast("long").alias("records"), F.count(F.lit(1)).alias("postings"))
+    first = (pre.groupBy("job_url").agg(F.min(F.struct("first", "run_id")).alias("_first"))
              .groupBy(F.col("_first.run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("new_postings")))
     return (runs.join(first, "run_id", "left")
             .withColumn("new_postings", F.coalesce(F.col("new_postings"), F.lit(0)).cast("long"))

@@ -225,6 +225,9 @@ def top_companies(jobs: DataFrame, k: int = 20) -> DataFrame:
                    .groupBy("company").agg(F.count(F.lit(1)).alias("postings"),
                                            F.count("salary_lpa_min").alias("salaried"),
                                            exact_mean(F.col("salary_lpa_min")).alias("avg_salary")))
+    # One row per company, far smaller than the postings: checkpointed so that the threshold and
+    # the ranks below read it instead of aggregating the postings again.
+    per_company = per_company.checkpoint()
     threshold = per_company.select("postings").orderBy(F.col("postings").desc()).limit(k) \
         .agg(F.min("postings")).scalar()
     survivors = per_company.filter(F.col("postings") >= threshold)
