@@ -238,6 +238,8 @@ def all_queries() -> dict[str, str]:
                       f"AS null_fraction FROM jobs HAVING count(*) > 0" for c in jobs_cols.split(", ")])
     q["null_profile"] = with_jobs(f"SELECT * FROM ({nulls}) ORDER BY null_fraction DESC, column_name")
     q.update(history_queries())
+    q.update(text_queries())
+    q.update(table_queries(q))
     return q
 
 
@@ -292,3 +294,70 @@ def history_queries() -> dict[str, str]:
         "coalesce(CASE lower(city) " + " ".join(f"WHEN {_q(k)} THEN {_q(v)}" for k, v in config.CITY_SLUGS.items())
         + " END, lower(city)) || CASE WHEN page_no > 1 THEN '-' || page_no || '?page=' || page_no ELSE '' END AS url FROM p")
     return q
+
+
+LINE_BREAK = r"\r\n|[\n\r\x{0b}\x{0c}\x{1c}-\x{1e}\x{85}\x{2028}\x{2029}]"
+
+
+def text_queries() -> dict[str, str]:
+    """Description cleaning and validity, histogram and box statistics."""
+    lines = (f"list_transform(regexp_split_to_array(regexp_split_to_array(job_description, "
+             f"'(?i)key skills|preferred keyskills')[1], {_q(LINE_BREAK)}), lambda l: {_strip('l')})")
+    keep = (f"lambda l: l <> '' AND NOT {_any_contains('lower(l)', config.DESCRIPTION_METADATA_PHRASES)} "
+            f"AND length(l) >= 20 AND regexp_matches(l, '[\\p{{L}}\\p{{N}}]') "
+            f"AND lower(l) NOT IN ({_in_list(config.DESCRIPTION_NAVIGATION_LINES)})")
+    joined = _strip(f"regexp_replace(array_to_string(list_filter({lines}, {keep}), ' '), '{WS}+', ' ', 'g')")
+    q = {}
+    q["description_clean"] = with_jobs(
+        f"SELECT job_url, CASE WHEN length(x) > 150 THEN x END AS description FROM (SELECT job_url, {joined} AS x FROM jobs)")
+    words = f"len(list_filter(regexp_split_to_array(job_description, '{WS}+'), lambda w: w <> ''))"
+    q["valid_description"] = with_jobs(
+        f"SELECT job_url, coalesce(NOT {_any_contains('lower(job_description)', config.DESCRIPTION_BLOCK_NOISE)} "
+        f"AND regexp_matches(job_description, '[\\p{{L}}\\p{{N}}]') AND {words} >= 5 "
+        f"AND length(job_description) >= 50, false) AS is_valid FROM jobs")
+    q["salary_histogram"] = with_jobs(
+        "SELECT CAST(bin AS INTEGER) AS bin, (20 * lo + (bin - 1) * (hi - lo)) / 2000.0 AS bin_start, "
+        "(20 * lo + bin * (hi - lo)) / 2000.0 AS bin_end, CAST(coalesce(c, 0) AS BIGINT) AS jobs FROM ("
+        "WITH v AS (SELECT CAST(round(salary_lpa_min * 100) AS BIGINT) AS v FROM jobs WHERE salary_lpa_min IS NOT NULL), "
+        "b AS (SELECT min(v) AS lo0, max(v) AS hi0 FROM v), "
+        "bb AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 50 ELSE lo0 END AS lo, "
+        "CASE WHEN lo0 = hi0 THEN hi0 + 50 ELSE hi0 END AS hi FROM b WHERE lo0 IS NOT NULL), "
+        "binned AS (SELECT least(20, 1 + (20 * (v - lo)) // (hi - lo)) AS bin, count(*) AS c FROM v, bb GROUP BY 1), "
+        "edges AS (SELECT unnest(range(1, 21)) AS bin, lo, hi FROM bb) "
+        "SELECT edges.bin, lo, hi, c FROM edges LEFT JOIN binned ON edges.bin = binned.bin) ORDER BY bin")
+    for name, key in (("salary_box_by_core", "core_tools_score"), ("salary_box_by_advanced", "advanced_score")):
+        q[name] = with_jobs(
+            f"SELECT * FROM (WITH v AS (SELECT {key} AS k, CAST(salary_lpa_min AS DOUBLE) AS v FROM jobs "
+            "WHERE salary_lpa_min IS NOT NULL), "
+            "q AS (SELECT k, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS med, "
+            "quantile_cont(v, 0.75) AS q3 FROM v GROUP BY k), "
+            "w AS (SELECT q.k, any_value(n) AS n, any_value(q1) AS q1, any_value(med) AS med, any_value(q3) AS q3, "
+            "least(min(v) FILTER (WHERE v >= q.q1 - 1.5 * (q.q3 - q.q1)), any_value(q.q1)) AS wl, "
+            "greatest(max(v) FILTER (WHERE v <= q.q3 + 1.5 * (q.q3 - q.q1)), any_value(q.q3)) AS wh "
+            "FROM v JOIN q ON v.k = q.k GROUP BY q.k) "
+            f"SELECT w.k AS {key}, CAST(n AS BIGINT) AS n, q1, med AS median, q3, wl AS whisker_low, wh AS whisker_high, "
+            "coalesce((SELECT list_sort(list(v.v)) FROM v WHERE v.k = w.k AND (v.v < w.wl OR v.v > w.wh)), []) "
+            "AS outliers FROM w)")
+    return q
+
+
+def table_queries(base: dict[str, str]) -> dict[str, str]:
+    """Jobs whose final table the batch SQL defines: loads, merges, streams and the CSV stage."""
+    q = {name: base["jobs_build"] for name in ("jobs_table_load", "jobs_upsert_runs", "jobs_stream_upsert")}
+    q["skill_demand_stream"] = base["skill_demand_ranked"]
+    text = ("job_url", "job_title", "company", "location", "experience", "salary", "posted_time", "applicants",
+            "job_description", "key_skills", "location_clean", "experience_level")
+    cols = base["jobs_build"].rsplit("SELECT ", 1)[1].split(" FROM jobs")[0].split(", ")
+    staged = ", ".join(f"NULLIF({c}, '') AS {c}" if c in text else c for c in cols)
+    q["csv_stage_write"] = base["jobs_build"].rsplit("SELECT ", 1)[0] + f"SELECT {staged} FROM jobs"
+    q["detail_fetch_latest_stream"] = (
+        "SELECT run_id, job_url, m.i AS fetch_id, m.t AS fetched_at, m.s AS status, fetches, first_fetched_at FROM ("
+        "SELECT run_id, job_url, max({'t': fetched_at, 'i': fetch_id, 's': status}) FILTER (WHERE html IS NOT NULL) AS m, "
+        "CAST(count(*) AS BIGINT) AS fetches, min(fetched_at) AS first_fetched_at FROM detail_pages GROUP BY 1, 2) "
+        "WHERE m IS NOT NULL")
+    q["fetch_outcomes_hourly_stream"] = (
+        "SELECT date_trunc('hour', fetched_at) AS hour_start, CASE WHEN html IS NULL THEN 'failed' "
+        "WHEN status = 200 THEN 'ok' ELSE 'gone' END AS outcome, CAST(count(*) AS BIGINT) AS fetches, "
+        "CAST(count(*) FILTER (WHERE stored_at > fetched_at + INTERVAL 1 HOUR) AS BIGINT) AS late_fetches "
+        "FROM detail_pages GROUP BY 1, 2")
+    return q

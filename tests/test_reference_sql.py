@@ -7,12 +7,12 @@ import os
 import duckdb
 import pytest
 
-from hirescope.plans import crawl, history, refresh, reference_sql, warehouse
+from hirescope.plans import crawl, exports, history, refresh, reference_sql, streams, warehouse
 from conftest import assert_same_rows
 
-MODULES = (warehouse, history, crawl, refresh)
+MODULES = (warehouse, history, crawl, refresh, streams, exports)
 TABLES = ("posting_records", "search_specs", "listing_pages", "detail_pages", "csv_exports")
-ORDERED = {"jobs_by_level", "skill_demand_ranked", "core_score_counts", "salary_by_advanced_score",
+ORDERED = {"jobs_by_level", "skill_demand_ranked", "skill_demand_stream", "core_score_counts", "salary_by_advanced_score",
            "combo_score_counts", "senior_skill_demand", "location_counts", "skill_demand_pct", "bi_demand",
            "null_profile", "preview"}
 
