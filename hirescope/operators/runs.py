@@ -6,10 +6,16 @@ record per URL, by (scraped_at, run_id), over the committed runs. That choice is
 associative, so runs may arrive in any order, a run merged twice replaces its own partition with
 the same rows, and a stop between the write and the commit only makes the resumed job write that
 run again. Nothing is ever deleted from the store.
+
+Compaction writes the current table as a new base snapshot and records which runs it folds in;
+reads then combine the newest base with only the runs committed after it, so the cost of a read
+follows the size of the table and of recent runs, not of the whole history.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +25,7 @@ from hirescope.schemas import DETAIL_TEXT_COLUMNS, JOBS, JOBS_COLUMNS
 from hirescope.streaming.changelog import path_exists
 
 COMMITS = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("committed_at", T.TimestampType())])
+FOLDED = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("version", T.StringType())])
 
 
 class RunStore:
@@ -26,6 +33,8 @@ class RunStore:
         self.spark = spark
         self.runs_path = f"{path.rstrip('/')}/runs"
         self.commits_path = f"{path.rstrip('/')}/commits"
+        self.base_path = f"{path.rstrip('/')}/base"
+        self.folded_path = f"{path.rstrip('/')}/folded"
 
     def committed(self) -> DataFrame:
         if not path_exists(self.spark, self.commits_path):
@@ -45,10 +54,37 @@ class RunStore:
         merged = cleaned.select("run_id").distinct().withColumn("committed_at", F.current_timestamp())
         merged.write.mode("append").parquet(self.commits_path)
 
+    def _latest_base(self):
+        """(version, runs folded into it) of the newest complete base snapshot, or (None, None)."""
+        if not path_exists(self.spark, self.folded_path):
+            return None, None
+        folded = self.spark.read.schema(FOLDED).parquet(self.folded_path)
+        version = folded.agg(F.max("version")).first()[0]
+        return version, folded.filter(F.col("version") == version).select("run_id")
+
+    def compact(self) -> None:
+        """Writes the current table as a new base snapshot, then records the runs it folds in."""
+        version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        committed = self.committed().select("run_id").distinct().checkpoint()
+        self._current(committed).write.mode("errorifexists").parquet(f"{self.base_path}/v={version}")
+        committed.withColumn("version", F.lit(version)).write.mode("append").parquet(self.folded_path)
+
+    def _current(self, committed: DataFrame) -> DataFrame:
+        version, folded = self._latest_base()
+        parts = []
+        if path_exists(self.spark, self.runs_path):
+            stored = self.spark.read.schema(JOBS).parquet(self.runs_path)
+            recent = committed if folded is None else committed.join(folded, "run_id", "left_anti")
+            parts.append(stored.join(recent, "run_id", "left_semi").select(*JOBS_COLUMNS))
+        if version is not None:
+            parts.append(self.spark.read.schema(JOBS).parquet(f"{self.base_path}/v={version}").select(*JOBS_COLUMNS))
+        if not parts:
+            return self.spark.createDataFrame([], JOBS)
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return latest_per_posting(union).select(*JOBS_COLUMNS)
+
     def jobs(self) -> DataFrame:
         """The jobs table: the winning record of every URL over the committed runs."""
-        if not path_exists(self.spark, self.runs_path):
-            return self.spark.createDataFrame([], JOBS)
-        stored = self.spark.read.schema(JOBS).parquet(self.runs_path)
-        done = stored.join(self.committed().select("run_id").distinct(), "run_id", "left_semi")
-        return latest_per_posting(done).select(*JOBS_COLUMNS)
+        return self._current(self.committed().select("run_id").distinct())

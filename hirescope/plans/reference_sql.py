@@ -345,6 +345,17 @@ def table_queries(base: dict[str, str]) -> dict[str, str]:
     """Jobs whose final table the batch SQL defines: loads, merges, streams and the CSV stage."""
     q = {name: base["jobs_build"] for name in ("jobs_table_load", "jobs_upsert_runs", "jobs_stream_upsert")}
     q["skill_demand_stream"] = base["skill_demand_ranked"]
+    prefix, body = base["jobs_build"].rsplit("SELECT ", 1)
+    cols = body.split(" FROM jobs")[0].split(", ")
+
+    def as_text(c):
+        if c == "scraped_at":
+            return "strftime(scraped_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ')"
+        if c == "skill_list":
+            return "array_to_string(skill_list, ', ')"
+        return f"CAST({c} AS VARCHAR)"
+    q["jobs_text_staging"] = prefix + "SELECT " + ", ".join(
+        f"coalesce({as_text(c)}, '') AS {c}" for c in cols) + " FROM jobs"
     text = ("job_url", "job_title", "company", "location", "experience", "salary", "posted_time", "applicants",
             "job_description", "key_skills", "location_clean", "experience_level")
     cols = base["jobs_build"].rsplit("SELECT ", 1)[1].split(" FROM jobs")[0].split(", ")

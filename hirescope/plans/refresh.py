@@ -70,6 +70,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_key: str | None = No
         summary.append((step, name))
     if "jobs" not in done:
         store.merge(table(spark, source_dir, "posting_records"))
+        store.compact()
         load_table(store.jobs(), "jobs")
         _mark(spark, steps_path, "jobs")
     summary.append(("jobs", "jobs"))

@@ -52,8 +52,9 @@ def text_staging(df: DataFrame) -> DataFrame:
     """Every column as text and every missing value as ''.
 
     Integers are plain digits, decimals keep their scale, timestamps are ISO 8601 in UTC with
-    microseconds, and string arrays are joined by ', ' (the warehouse's skill-list form).
+    microseconds and a 'Z', and string arrays are joined by ', ' (the warehouse's skill-list form).
     """
+    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
@@ -62,7 +63,8 @@ def text_staging(df: DataFrame) -> DataFrame:
         elif isinstance(field.dataType, T.ArrayType):
             text = F.array_join(c, ", ")
         elif isinstance(field.dataType, T.TimestampType):
-            text = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            # Written in UTC whatever the session time zone, so the text does not depend on it.
+            text = F.date_format(F.to_utc_timestamp(c, tz), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
         else:
             text = c.cast("string")
         cols.append(F.coalesce(text, F.lit("")).alias(field.name))

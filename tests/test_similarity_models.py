@@ -100,3 +100,17 @@ def test_premium_by_level_matches_numpy(spark, data_root):
         x = np.column_stack([np.ones(len(part))] + [part[c].to_numpy(float) for c in cols])
         coef = np.linalg.lstsq(x, part.salary_lpa_min.astype(float).to_numpy(), rcond=None)[0]
         assert np.allclose([got[(level, t)] for t in ("intercept", *models.SKILL_NAMES)], coef, atol=1e-6)
+
+
+def test_run_merge_with_compaction(spark, data_root):
+    records = table(spark, f"{data_root}/sf0.01", "posting_records")
+    runs = sorted(r.run_id for r in records.select("run_id").distinct().collect())
+    store = RunStore(spark, tempfile.mkdtemp(prefix="runs-"))
+    half = len(runs) // 2
+    store.merge(records.filter(F.col("run_id").isin(runs[half:])))
+    store.compact()
+    store.merge(records.filter(F.col("run_id").isin(runs[:half])))  # older runs arrive after compaction
+    store.merge(records)  # everything again: already committed runs are skipped
+    expected = build_jobs(records)
+    got = store.jobs()
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
