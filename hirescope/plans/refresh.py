@@ -63,12 +63,17 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_key: str | None = No
         ("scraped_jobs", "scraped_jobs", lambda: scrape.pages_to_jobs(spark, source_dir)),
     ]
     summary = []
+    def needed(step: str, name: str) -> bool:
+        # A step recorded as done still runs when its table is gone, e.g. in a new session over an
+        # in-memory catalog.
+        return step not in done or not spark.catalog.tableExists(name)
+
     for step, name, build in plan:
-        if step not in done:
+        if needed(step, name):
             load_table(build(), name)
             _mark(spark, steps_path, step)
         summary.append((step, name))
-    if "jobs" not in done:
+    if needed("jobs", "jobs"):
         store.merge(table(spark, source_dir, "posting_records"))
         store.compact()
         load_table(store.jobs(), "jobs")
@@ -76,7 +81,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_key: str | None = No
     summary.append(("jobs", "jobs"))
     jobs = spark.table("jobs")
     for name, report in DAILY_REPORTS.items():
-        if name not in done:
+        if needed(name, name):
             load_table(report(jobs), name)
             _mark(spark, steps_path, name)
         summary.append((name, name))
