@@ -79,18 +79,22 @@ def salary_estimate(jobs: DataFrame, folds: int = 5, min_group: int = 5) -> Data
     to level to all postings when a group has fewer than `min_group` salaries; medians minimise
     absolute error. Postings with a known salary are estimated out of fold: their own fold (a hash
     of the URL) is left out of the medians they see, so no posting is predicted from itself.
+
+    Models are fitted on a (fold, level, location, salary) -> count histogram, which is bounded by
+    the distinct salaries, so fitting one model per fold replicates that small table, not the rows.
     """
     fold = (F.abs(F.xxhash64("job_url")) % folds).cast("int")
     base = jobs.select("job_url", "experience_level", "location_clean",
                        F.col("salary_lpa_min").cast("double").alias("y"), fold.alias("fold"))
-    train = base.filter(F.col("y").isNotNull())
-    # For fold f, the model is fitted on every training row outside f; fold -1 uses all rows.
-    fold_ids = base.select("fold").distinct().union(base.sparkSession.range(1).select(F.lit(-1).alias("fold")))
-    fitted = train.join(F.broadcast(fold_ids.withColumnRenamed("fold", "model_fold")),
-                        F.col("fold") != F.col("model_fold")).drop("fold")
+    hist = (base.filter(F.col("y").isNotNull()).groupBy("fold", "experience_level", "location_clean", "y")
+            .agg(F.count(F.lit(1)).alias("w")))
+    # Model f is fitted on every fold but f; model -1 on all folds (for postings without salary).
+    model_ids = F.explode(F.sequence(F.lit(-1), F.lit(folds - 1))).alias("model_fold")
+    fitted = hist.select("*", model_ids).filter(F.col("fold") != F.col("model_fold")).drop("fold")
 
     def medians(keys, name):
-        return fitted.groupBy("model_fold", *keys).agg(F.median("y").alias(name), F.count(F.lit(1)).alias(f"{name}_n"))
+        return fitted.groupBy("model_fold", *keys).agg(
+            F.percentile(F.col("y"), 0.5, F.col("w")).alias(name), F.sum("w").alias(f"{name}_n"))
 
     by_both = medians(["experience_level", "location_clean"], "m2")
     by_level = medians(["experience_level"], "m1")

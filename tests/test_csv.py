@@ -44,3 +44,27 @@ def test_stage_round_trip(spark, data_root):
     expected = j.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in text_cols else F.col(c) for c in j.columns])
     assert back.count() == j.count()
     assert expected.exceptAll(back).count() == 0 and back.exceptAll(expected).count() == 0
+
+
+def test_split_records_round_trips_python_csv():
+    """Random cells with commas, quotes, line breaks and non-ASCII text come back exactly."""
+    import csv as pycsv
+    import io
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    cell = st.text(alphabet=st.sampled_from(list('ab ,"\n\r₹–é\t')), max_size=12)
+    record = st.lists(cell, min_size=10, max_size=10)
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(record, max_size=6), st.booleans())
+    def check(records, crlf):
+        buf = io.StringIO()
+        writer = pycsv.writer(buf, lineterminator="\r\n" if crlf else "\n", quoting=pycsv.QUOTE_MINIMAL)
+        writer.writerow(JOB_DETAILS_COLUMNS)
+        writer.writerows(records)
+        out = split_records(buf.getvalue())["records"]
+        assert [(r[1], r[2]) for r in out] == [(rec, None) for rec in records]
+
+    check()

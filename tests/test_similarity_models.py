@@ -114,3 +114,14 @@ def test_run_merge_with_compaction(spark, data_root):
     expected = build_jobs(records)
     got = store.jobs()
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_salary_estimate_out_of_fold_medians(spark):
+    """Known salaries are predicted from the other folds' medians, unknown ones from all."""
+    rows = [(f"u{i}", "Mid", "Pune", float(v)) for i, v in enumerate([1, 2, 3, 4, 5, 6, 7, 8, 9, 100])]
+    rows.append(("x", "Mid", "Pune", None))
+    jobs = spark.createDataFrame(rows, "job_url string, experience_level string, location_clean string, s double") \
+        .withColumn("salary_lpa_min", F.col("s").cast("decimal(12,2)"))
+    est = {r.job_url: r.predicted_salary for r in models.salary_estimate(jobs, folds=2, min_group=1).collect()}
+    assert est["x"] == 5.5
+    assert all(est[f"u{i}"] is not None for i in range(10))
