@@ -69,3 +69,16 @@ def text_staging(df: DataFrame) -> DataFrame:
             text = c.cast("string")
         cols.append(F.coalesce(text, F.lit("")).alias(field.name))
     return df.select(*cols)
+
+
+def load_jdbc(df: DataFrame, url: str, table_name: str = "jobs", properties: dict | None = None,
+              batch_size: int = 10000) -> None:
+    """Full refresh of a table in an external database over JDBC, for a text-typed warehouse.
+
+    Rows go through `text_staging` first (every column text, missing as ''), the table is dropped
+    and recreated by Spark's overwrite, and each partition inserts in batches of `batch_size`.
+    Connection details are parameters; nothing is read from the environment.
+    """
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    text_staging(df).write.mode("overwrite").jdbc(url, table_name, properties=props)
