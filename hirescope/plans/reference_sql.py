@@ -240,6 +240,12 @@ def all_queries() -> dict[str, str]:
     q.update(history_queries())
     q.update(text_queries())
     q.update(table_queries(q))
+    q["view_jobs_by_level"] = q["jobs_by_level"]
+    q["view_core_score_counts"] = with_jobs("SELECT core_tools_score, CAST(count(*) AS BIGINT) AS job_count "
+                                            "FROM jobs GROUP BY 1 ORDER BY 1 DESC")
+    q["top_skills"] = q["skill_demand_ranked"]
+    q["core_score_distribution"] = with_jobs("SELECT core_tools_score, CAST(count(*) AS BIGINT) AS jobs "
+                                             "FROM jobs GROUP BY 1 ORDER BY 1")
     return q
 
 

@@ -199,3 +199,25 @@ def approx_salary_quantiles_by_level(spark, source_dir):
 
 def approx_top_skill_tokens(spark, source_dir):
     return reports.top_skill_tokens(jobs(spark, source_dir))
+
+
+def view_jobs_by_level(spark, source_dir):
+    """Postings per level read through the registered job_analytics view."""
+    reports.register_views(jobs(spark, source_dir))
+    return reports.jobs_by_level(spark.table("job_analytics"))
+
+
+def view_core_score_counts(spark, source_dir):
+    """Postings per core-tools score through the job_analytics view, counted as job_count."""
+    reports.register_views(jobs(spark, source_dir))
+    return reports.core_score_counts(spark.table("job_analytics"), count_name="job_count")
+
+
+def top_skills(spark, source_dir):
+    """Postings requiring each of the five core tools, largest first (the notebook's bar chart)."""
+    return reports.skill_demand_ranked(jobs(spark, source_dir))
+
+
+def core_score_distribution(spark, source_dir):
+    """Postings per observed core-tools score, ascending (the notebook's count plot)."""
+    return reports.core_score_counts(jobs(spark, source_dir)).orderBy("core_tools_score")

@@ -12,7 +12,8 @@ from conftest import assert_same_rows
 
 MODULES = (warehouse, history, crawl, refresh, streams, exports)
 TABLES = ("posting_records", "search_specs", "listing_pages", "detail_pages", "csv_exports")
-ORDERED = {"jobs_by_level", "skill_demand_ranked", "skill_demand_stream", "core_score_counts", "salary_by_advanced_score",
+ORDERED = {"jobs_by_level", "skill_demand_ranked", "skill_demand_stream", "view_jobs_by_level",
+           "view_core_score_counts", "top_skills", "core_score_distribution", "core_score_counts", "salary_by_advanced_score",
            "combo_score_counts", "senior_skill_demand", "location_counts", "skill_demand_pct", "bi_demand",
            "null_profile", "preview"}
 
