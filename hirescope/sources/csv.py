@@ -93,3 +93,21 @@ def read_csv_stage(spark: SparkSession, path: str) -> DataFrame:
     df = (spark.read.schema(_STAGE_SCHEMA).options(**_CSV_OPTIONS).option("multiLine", "true")
           .option("mode", "FAILFAST").csv(path))
     return df.withColumn("skill_list", F.from_json("skill_list", T.ArrayType(T.StringType())))
+
+
+# The ten text columns of a detail-stage CSV file, in file order.
+DETAILS_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in JOB_DETAILS_COLUMNS])
+
+
+def read_details_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reads detail-stage CSV files (header, RFC 4180 quoting, cells with commas, quotes and line
+    breaks) with the declared schema; a cell that is empty or a pandas NA token becomes NULL.
+
+    Multi-line cells make a file unsplittable, so each file is read by one task; many files are
+    read in parallel. Rows of a cut-off file are not detected here: use `export_records` on file
+    contents when records must be quarantined.
+    """
+    df = (spark.read.schema(DETAILS_CSV_SCHEMA).option("header", "true").option("multiLine", "true")
+          .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+          .option("ignoreTrailingWhiteSpace", "false").option("mode", "PERMISSIVE").csv(path))
+    return df.select(*[na_to_null(F.col(c)).alias(c) for c in JOB_DETAILS_COLUMNS])

@@ -13,7 +13,7 @@ HEADER = ",".join(JOB_DETAILS_COLUMNS)
 
 
 def test_split_records_quotes_bom_crlf_and_cut_off():
-    text = ("﻿" + HEADER + "\r\n"
+    text = ("\ufeff" + HEADER + "\r\n"
             'a,"b, ""q""",c,d,e,f,g,"line1\nline2",k,u1\r\n'
             "x,y\n"
             'a,b,c,d,e,f,g,h,"unfinished')
@@ -68,3 +68,27 @@ def test_split_records_round_trips_python_csv():
         assert [(r[1], r[2]) for r in out] == [(rec, None) for rec in records]
 
     check()
+
+
+def test_details_csv_reader_matches_scan(spark, data_root):
+    """Well-formed exported files read from disk give the same rows as scanning their contents."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    exports = pq.read_table(os.path.join(data_root, "sf0.01", "csv_exports.parquet")).to_pandas()
+    folder = tempfile.mkdtemp(prefix="details-csv-")
+    good_ids = []
+    for r in exports.itertuples():
+        split = split_records(r.content)
+        if all(reason is None for _, _, reason in split["records"]) and not r.content.startswith("\ufeff"):
+            with open(os.path.join(folder, f"{r.export_id}.csv"), "w", encoding="utf-8", newline="") as f:
+                f.write(r.content)
+            good_ids.append(r.export_id)
+    assert good_ids
+    got = csv.read_details_csv(spark, folder).collect()
+    df = spark.createDataFrame(exports[exports.export_id.isin(good_ids)]
+                               [["export_id", "run_id", "file_name", "exported_at", "content"]], CSV_EXPORTS)
+    want = csv.scan_exports(df).select(*JOB_DETAILS_COLUMNS).collect()
+    from conftest import assert_same_rows
+    assert_same_rows([tuple(x) for x in got], [tuple(x) for x in want])
