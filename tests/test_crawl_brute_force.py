@@ -105,3 +105,27 @@ def test_failed_detail_pages_match_brute_force(spark, data_root, name):
     got = D.failed_detail_pages(L.listings(table(spark, folder, "listing_pages")),
                                 table(spark, folder, "detail_pages")).collect()
     assert_same_rows([tuple(r) for r in got], want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_cross_city_duplicates_match_brute_force(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    p = pages(folder)
+    latest = p.sort_values(["fetched_at", "page_id"]).groupby(["run_id", "city_rank", "page_no"]).tail(1)
+    cards = []
+    for (run, rank), city_pages in latest.groupby(["run_id", "city_rank"]):
+        for r in city_pages.sort_values("page_no").itertuples():
+            if r.html is None:
+                continue
+            found = html.listing_cards(r.html, r.url)
+            if not found:
+                break
+            cards += [(run, c["job_url"], rank, r.page_no, pos, r.city) for pos, c in enumerate(found) if c["job_url"]]
+    df = pd.DataFrame(cards, columns=["run_id", "job_url", "city_rank", "page_no", "card_pos", "city"])
+    want = []
+    for (run, url), g in df.groupby(["run_id", "job_url"]):
+        if g.city_rank.nunique() >= 2:
+            first = g.sort_values(["city_rank", "page_no", "card_pos"]).iloc[0]
+            want.append((run, url, g.city_rank.nunique(), len(g), first.city))
+    got = L.cross_city_duplicates(table(spark, folder, "listing_pages")).collect()
+    assert_same_rows([tuple(r) for r in got], want)
