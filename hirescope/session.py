@@ -5,11 +5,17 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope import schemas
 
+# Per application: the checkpoint folder chosen in local mode, and whether its workers have the package.
+_LOCAL_ROOTS: dict[str, str] = {}
+_SHARED_WITH: set[str] = set()
+
 # Settings the jobs rely on: UTC wall clock, adaptive execution with skew handling.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -34,6 +40,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "hires
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Reads one source table of `source_dir` with its declared schema (never inferred)."""
     path = os.path.join(source_dir, f"{name}.parquet")
+    share_package(spark)
     schema = schemas.SOURCES.get(name)
     reader = spark.read
     if schema is not None:
@@ -44,22 +51,39 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from `spark.checkpoint.dir`.
 
-    A session without that setting gets a fresh folder only in local mode; on a cluster the setting
-    is required, because a machine-local folder would not survive the loss of an executor.
+    A session without that setting gets a fresh folder only in local mode, the same one for every call;
+    on a cluster the setting is required, because a machine-local folder would not survive the loss of
+    an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(context.applicationId)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-        root = tempfile.mkdtemp(prefix="hirescope-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="hirescope-checkpoints-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Sends this package to the Python workers, once per application.
+
+    Functions that run in Python workers are looked up there by module name, so the package must be
+    importable on every machine even when it is installed only where the session was started.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _SHARED_WITH:
+        return
+    package = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="hirescope-package-"), "hirescope_package.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _SHARED_WITH.add(context.applicationId)
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared checkpoint root, for state and staged tables of a job."""
     return "/".join([checkpoint_root(spark), *parts])
