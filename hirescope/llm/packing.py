@@ -71,11 +71,11 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 
 def _pieces(vocabulary, end_id: int, longest: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary.value).encode
+        encode = encoder(vocabulary.value).encode_column
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encode(text.as_py()), np.uint32(end_id)).astype("<u4")
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 rows += [(doc_id, k, a, len(ids[a : a + longest]), zlib.crc32(ids[a : a + longest]))
                          for k, a in enumerate(range(0, len(ids), longest))]
             columns = list(zip(*rows)) or [()] * 5

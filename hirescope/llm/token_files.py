@@ -30,15 +30,15 @@ from hirescope.llm.tokens import encoder, share_vocabulary
 
 def _write_shards(vocabulary, folder: str, end_id: int, width: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, ids, lengths = encoder(vocabulary.value).encode, [], []
+        encode, ids, lengths = encoder(vocabulary.value).encode_column, [], []
         # A name of its own for each attempt: a repeated task never touches the files of another.
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         store, path = fs.FileSystem.from_uri(folder)
         with store.open_output_stream(f"{path}/{name}.bin") as out:
             for batch in batches:
                 ids += batch["doc_id"].to_pylist()
-                for text in batch["text"]:
-                    tokens = np.append(encode(text.as_py()), np.uint32(end_id))
+                for tokens in encode(batch["text"]):
+                    tokens = np.append(tokens, np.uint32(end_id))
                     out.write(tokens.astype(width).tobytes())
                     lengths.append(len(tokens))
         if not ids:

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import re
+from array import array
+from collections import ChainMap
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -14,7 +19,9 @@ from tokenizers import Tokenizer
 _OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]")
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # Distinct pieces whose ids a worker remembers (about 200 bytes each).
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000
+# Texts that are encoded together.
+TEXTS = 128
 
 
 def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
@@ -36,22 +43,24 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a text as little-endian unsigned 32-bit integers; none for null and empty texts."""
-        if not text:
-            return np.zeros(0, "<u4")
-        if _OTHER_SPACE.search(text):
-            return np.frombuffer(self._encode([text])[0], "<u4")
-        pieces = _PIECE.findall(text)
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = list(dict.fromkeys(pieces))
-            self.known.update(zip(new, self._encode(new)))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for null and empty texts."""
+        whole = [i for i, text in enumerate(texts) if text and _OTHER_SPACE.search(text)]
+        ids = dict(zip(whole, self._encode([texts[i] for i in whole])))
+        pieces = [_PIECE.findall(text) if text and i not in ids else [] for i, text in enumerate(texts)]
+        new = list(set(chain.from_iterable(pieces)).difference(self.known))
+        known = self.known
+        if len(known) + len(new) > REMEMBERED:  # the frequent pieces are known by now; new ones serve once
+            known = ChainMap({}, known)
+        known.update(zip(new, self._encode(new)))
+        return [np.frombuffer(ids[i] if i in ids else b"".join(map(known.__getitem__, own)), "<u4") for i, own in enumerate(pieces)]
+
+    def encode_column(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of an Arrow column, in order."""
+        for at in range(0, len(column), TEXTS):
+            yield from self.encode_all(column.slice(at, TEXTS).to_pylist())
 
 
 @lru_cache(maxsize=1)

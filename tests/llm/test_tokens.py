@@ -9,6 +9,7 @@ from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -32,13 +33,14 @@ def ids(path, text):
 
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
-def test_pieces_encode_like_whole_texts(path):
+def test_pieces_encode_like_whole_texts(path, monkeypatch):
     with open(path, encoding="utf-8") as file:
         encoder = tokens.Encoder(file.read())
     random.seed(1)
     made = ["".join(random.choices(["a", "The", " ", "  ", "\n", "'s", "é", "́", "9", "!", "\t", "—", "x"], k=60)) for _ in range(400)]
-    for text in TEXTS + made:
-        assert encoder.encode(text).tolist() == ids(path, text), repr(text)[:100]
+    monkeypatch.setattr(tokens, "REMEMBERED", 300)
+    for text, got in zip(TEXTS + made, encoder.encode_column(pa.array(TEXTS + made))):
+        assert got.tolist() == ids(path, text), repr(text)[:100]
 
 
 def documents(spark, texts):
