@@ -70,9 +70,9 @@ def utc_month(ts: Column, session_tz: str) -> Column:
 
 def monthly_skill_demand(records: DataFrame, session_tz: str = "UTC") -> DataFrame:
     """Per month and taxonomy skill: postings seen, postings requiring the skill, and the share."""
-    skills = skill_list(na_to_null(F.col("key_skills")))
-    flags = {FLAG_OF[s]: skill_flag(skills, kw, exact) for s, _, kw, exact in config.TAXONOMY}
-    per_record = records.select(utc_month(F.col("scraped_at"), session_tz).alias("month"), "job_url",
+    flags = {FLAG_OF[s]: skill_flag(F.col("skills"), kw, exact) for s, _, kw, exact in config.TAXONOMY}
+    listed = records.select("scraped_at", "job_url", skill_list(na_to_null(F.col("key_skills"))).alias("skills"))
+    per_record = listed.select(utc_month(F.col("scraped_at"), session_tz).alias("month"), "job_url",
                                 *[v.alias(k) for k, v in flags.items()])
     per_posting = per_record.groupBy("month", "job_url").agg(*[F.max(k).alias(k) for k in flags])
     per_month = per_posting.groupBy("month").agg(

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from hirescope import config
 from hirescope.functions.udfs import parse_cards
-from hirescope.session import spread
 
 CARD_FIELDS = ("job_title", "company", "location", "experience", "posted_time")
 
@@ -34,7 +33,7 @@ def search_url(base_url: Column, role: Column, city: Column, page_no: Column) ->
 def crawl_frontier(specs: DataFrame) -> DataFrame:
     """Every (spec, city, page) to fetch, cities in configured order, pages 1 to the limit."""
     cities = specs.select("spec_id", "role", "base_url", "max_pages",
-                          F.posexplode("cities").alias("city_rank", "city"))
+                          F.posexplode("cities").alias("city_rank", "city")).filter("max_pages >= 1")
     pages = cities.withColumn("page_no", F.explode(F.sequence(F.lit(1), F.col("max_pages"))))
     return pages.select("spec_id", F.col("city_rank").cast("int"), F.col("page_no").cast("int"), "city",
                         search_url(F.col("base_url"), F.col("role"), F.col("city"), F.col("page_no")).alias("url"))
@@ -43,7 +42,7 @@ def crawl_frontier(specs: DataFrame) -> DataFrame:
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Listing pages with their cards parsed (NULL for a failed fetch) and the HTML dropped."""
     cards = parse_cards(F.col("html"), F.col("url"))
-    return spread(pages).select("page_id", "run_id", "spec_id", "city", "city_rank", "page_no", "url", "fetched_at",
+    return pages.select("page_id", "run_id", "spec_id", "city", "city_rank", "page_no", "url", "fetched_at",
                         cards.alias("cards")).withColumn(
         "n_cards", F.when(F.col("cards").isNotNull(), F.size("cards")))
 

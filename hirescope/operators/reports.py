@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hirescope import config
 from hirescope.config import DEFAULT, FLAG_OF, SKILL_NAMES, Semantics
 from hirescope.functions.text import collapse_ws, strip
+from hirescope.session import checkpoint_root
 from hirescope.operators.aggregates import (
     exact_mean, flag_count, percentage, rounded_mean, unpivot_rows, when_flag,
 )
@@ -227,6 +228,7 @@ def top_companies(jobs: DataFrame, k: int = 20) -> DataFrame:
                                            exact_mean(F.col("salary_lpa_min")).alias("avg_salary")))
     # One row per company, far smaller than the postings: checkpointed so that the threshold and
     # the ranks below read it instead of aggregating the postings again.
+    checkpoint_root(jobs.sparkSession)
     per_company = per_company.checkpoint()
     threshold = per_company.select("postings").orderBy(F.col("postings").desc()).limit(k) \
         .agg(F.min("postings")).scalar()

@@ -1,15 +1,12 @@
 """Merging scrape runs into the jobs table, keyed by posting URL.
 
-Each run's cleaned records are written as that run's own partition of a run store, with dynamic
-partition overwrite, and the run is then recorded as committed. The jobs table is the winning
-record per URL, by (scraped_at, run_id), over the committed runs. That choice is commutative and
-associative, so runs may arrive in any order, a run merged twice replaces its own partition with
-the same rows, and a stop between the write and the commit only makes the resumed job write that
-run again. Nothing is ever deleted from the store.
-
-Compaction writes the current table as a new base snapshot and records which runs it folds in;
-reads then combine the newest base with only the runs committed after it, so the cost of a read
-follows the size of the table and of recent runs, not of the whole history.
+The store keeps the scraped records as they came, in one folder per delivery. Merging adds the records
+whose (run_id, job_url) it does not have yet, so runs may come in any order, in parts or again, and late
+records of a known run are kept. The jobs table is the winning record per URL, by (scraped_at, run_id),
+cleaned when it is read, so a changed cleaning rule reaches old runs too. Nothing is ever deleted.
+
+Compaction writes the winning records as a new base and notes which deliveries it folds in. Reads then
+combine the newest base with the deliveries after it.
 """
 
 from __future__ import annotations
@@ -21,70 +18,63 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirescope.operators.cleaning import clean_postings, latest_per_posting
-from hirescope.schemas import DETAIL_TEXT_COLUMNS, JOBS, JOBS_COLUMNS
+from hirescope.schemas import DETAIL_TEXT_COLUMNS, JOBS_COLUMNS
 from hirescope.streaming.changelog import path_exists
 
-COMMITS = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("committed_at", T.TimestampType())])
-FOLDED = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("version", T.StringType())])
+RECORD_COLUMNS = ["job_url", "run_id", "scraped_at", *DETAIL_TEXT_COLUMNS]
+RECORDS = T.StructType([
+    T.StructField("job_url", T.StringType()), T.StructField("run_id", T.LongType()), T.StructField("scraped_at", T.TimestampType()),
+    *[T.StructField(c, T.StringType()) for c in DETAIL_TEXT_COLUMNS], T.StructField("delivery", T.StringType())])
+FOLDED = T.StructType([T.StructField("delivery", T.StringType()), T.StructField("version", T.StringType())])
+
+
+def _stamp() -> str:
+    return "d" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
 
 
 class RunStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.runs_path = f"{path.rstrip('/')}/runs"
-        self.commits_path = f"{path.rstrip('/')}/commits"
+        self.records_path = f"{path.rstrip('/')}/records"
         self.base_path = f"{path.rstrip('/')}/base"
         self.folded_path = f"{path.rstrip('/')}/folded"
 
-    def committed(self) -> DataFrame:
-        if not path_exists(self.spark, self.commits_path):
-            return self.spark.createDataFrame([], COMMITS)
-        return self.spark.read.schema(COMMITS).parquet(self.commits_path)
-
-    def merge(self, records: DataFrame, only_new: bool = True) -> None:
-        """Merges the runs of `records` (all of them, or those not yet committed)."""
-        if only_new:
-            records = records.join(self.committed().select("run_id"), "run_id", "left_anti")
-        # Rows equal in (run_id, job_url) are copies of one record: keep one.
-        per_run = latest_per_posting(records.select("job_url", "run_id", "scraped_at", *DETAIL_TEXT_COLUMNS),
-                                     order=("scraped_at",), keys=("run_id", "job_url"))
-        cleaned = clean_postings(per_run).select(*JOBS_COLUMNS)
-        (cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.runs_path))
-        merged = cleaned.select("run_id").distinct().withColumn("committed_at", F.current_timestamp())
-        merged.write.mode("append").parquet(self.commits_path)
-
-    def _latest_base(self):
-        """(version, runs folded into it) of the newest complete base snapshot, or (None, None)."""
+    def _read(self, path: str) -> DataFrame:
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], RECORDS)
+        return self.spark.read.schema(RECORDS).parquet(path)
+
+    def merge(self, records: DataFrame) -> None:
+        """Adds the records that the store does not have; equal records count once."""
+        keys = ["run_id", "job_url"]
+        stored = self._read(self.records_path).select(F.col("run_id").alias("r"), F.col("job_url").alias("u"))
+        new = records.select(*RECORD_COLUMNS).join(
+            stored, F.col("run_id").eqNullSafe(F.col("r")) & F.col("job_url").eqNullSafe(F.col("u")), "left_anti")
+        latest = latest_per_posting(new, order=("scraped_at",), keys=keys).select(*RECORD_COLUMNS)
+        latest.write.mode("errorifexists").parquet(f"{self.records_path}/delivery={_stamp()}")
+
+    def _version(self) -> str | None:
         if not path_exists(self.spark, self.folded_path):
-            return None, None
-        folded = self.spark.read.schema(FOLDED).parquet(self.folded_path)
-        version = folded.agg(F.max("version")).first()[0]
-        return version, folded.filter(F.col("version") == version).select("run_id")
+            return None
+        return self.spark.read.schema(FOLDED).parquet(self.folded_path).agg(F.max("version")).first()[0]
 
-    def compact(self) -> None:
-        """Writes the current table as a new base snapshot, then records the runs it folds in."""
-        version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        committed = self.committed().select("run_id").distinct().checkpoint()
-        self._current(committed).write.mode("errorifexists").parquet(f"{self.base_path}/v={version}")
-        committed.withColumn("version", F.lit(version)).write.mode("append").parquet(self.folded_path)
-
-    def _current(self, committed: DataFrame) -> DataFrame:
-        version, folded = self._latest_base()
-        parts = []
-        if path_exists(self.spark, self.runs_path):
-            stored = self.spark.read.schema(JOBS).parquet(self.runs_path)
-            recent = committed if folded is None else committed.join(folded, "run_id", "left_anti")
-            parts.append(stored.join(recent, "run_id", "left_semi").select(*JOBS_COLUMNS))
+    def _winners(self) -> DataFrame:
+        records, version = self._read(self.records_path), self._version()
         if version is not None:
-            parts.append(self.spark.read.schema(JOBS).parquet(f"{self.base_path}/v={version}").select(*JOBS_COLUMNS))
-        if not parts:
-            return self.spark.createDataFrame([], JOBS)
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return latest_per_posting(union).select(*JOBS_COLUMNS)
+            folded = self.spark.read.schema(FOLDED).parquet(self.folded_path).filter(F.col("version") == version)
+            base = self._read(f"{self.base_path}/{version}")
+            records = records.join(folded.select("delivery"), "delivery", "left_anti").select(*RECORD_COLUMNS).unionByName(
+                base.select(*RECORD_COLUMNS))
+        return latest_per_posting(records.select(*RECORD_COLUMNS)).select(*RECORD_COLUMNS)
+
+    def compact(self) -> None:
+        """Writes the winning records as a new base, then notes the deliveries it folds in."""
+        version = _stamp()
+        deliveries = self._read(self.records_path).select("delivery").distinct().collect()  # one row per merge
+        self._winners().write.mode("errorifexists").parquet(f"{self.base_path}/{version}")
+        rows = [(r.delivery, version) for r in deliveries]
+        self.spark.createDataFrame(rows, FOLDED).write.mode("append").parquet(self.folded_path)
 
     def jobs(self) -> DataFrame:
-        """The jobs table: the winning record of every URL over the committed runs."""
-        return self._current(self.committed().select("run_id").distinct())
+        """The jobs table: the winning record of every URL, cleaned."""
+        return clean_postings(self._winners()).select(*JOBS_COLUMNS)

@@ -8,6 +8,8 @@ the members of a group. Only the final output pairs are ever materialised.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 1
     verified with its exact Jaccard similarity, so no pair below the threshold is reported.
     """
     sets = docs.filter(F.col("sh").isNotNull()).withColumn(
-        "set_key", F.xxhash64(F.array_join(F.array_sort("sh"), "\u0001"))).checkpoint()
+        "set_key", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256)).checkpoint()
     classes = sets.groupBy("set_key").agg(F.min("job_url").alias("rep"), F.first("sh").alias("sh"))
     n_hash = bands * rows
     mins = [F.array_min(F.transform("sh", lambda s, i=i: F.xxhash64(s, F.lit(i)))).alias(f"h{i}") for i in range(n_hash)]
@@ -74,18 +76,16 @@ def repost_keys(jobs: DataFrame, description: Column) -> DataFrame:
     return keys.select("job_url", F.explode("ks").alias("key")).filter(F.col("key").isNotNull())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200,
-                         checkpoint_every: int = 2) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     """Least job_url of each connected component over posting-key edges.
 
     Each round moves the least label from postings to keys and back, then lets every posting take
     the label of its label (pointer jumping), which halves path lengths, so a chain of length d
     settles in about log d rounds. It stops when no label changes; lineage is cut with a reliable
-    checkpoint every few rounds. Labels that have not settled after `max_rounds` raise an error
-    rather than being returned incomplete.
+    checkpoint every few rounds.
     """
     labels = nodes.select("job_url", F.col("job_url").alias("label"))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         key_label = edges.join(labels, "job_url").groupBy("key").agg(F.min("label").alias("label"))
         pulled = edges.join(key_label, "key").groupBy("job_url").agg(F.min("label").alias("pulled"))
         stepped = (labels.join(pulled, "job_url", "left")
@@ -100,7 +100,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def repost_chains(jobs: DataFrame, description: Column) -> DataFrame:

@@ -20,10 +20,10 @@ def run_store(spark: SparkSession, source_dir: str) -> RunStore:
 
 
 def jobs_upsert_runs(spark, source_dir):
-    """Merges every scrape run not yet committed into the jobs table and returns the table."""
+    """Merges all scrape records not yet stored into the catalog table `jobs` and returns the table."""
     store = run_store(spark, source_dir)
     store.merge(table(spark, source_dir, "posting_records"))
-    return store.jobs()
+    return load_table(store.jobs(), "jobs")
 
 
 # Reports rebuilt by the daily refresh, each from the refreshed jobs table.

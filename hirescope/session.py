@@ -93,17 +93,3 @@ def source_state_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """State folder of a job over one source (checkpoints, change logs, commit records)."""
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
     return work_dir(spark, "state", job, digest)
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Repartitions `df` only when it has fewer partitions than the cluster has cores.
-
-    A small source stored as one file would otherwise run a CPU-heavy stage (page parsing, text
-    cleaning) in a single task. With keys the repartition is by hash of those keys, so it also
-    serves as the exchange of a following window or aggregate on them. A large input, split into
-    at least as many partitions as there are cores, is returned as it is: no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from hirescope.functions import csv_records
 from hirescope.functions.text import na_to_null
 from hirescope.operators.cleaning import clean_postings, latest_per_posting
-from hirescope.session import spread
 from hirescope.schemas import DETAIL_TEXT_COLUMNS, JOB_DETAILS_COLUMNS, JOBS, JOBS_COLUMNS
 
 cloudpickle.register_pickle_by_value(csv_records)
@@ -37,13 +36,13 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def export_records(exports: DataFrame) -> DataFrame:
     """Every data record of every exported file: export keys, row_no, the ten cells, reason."""
-    split = spread(exports).select("export_id", "run_id", "exported_at", split_csv(F.col("content")).alias("s"))
+    split = exports.select("export_id", "run_id", "exported_at", split_csv(F.col("content")).alias("s"))
     recs = split.select("export_id", "run_id", "exported_at", F.col("s.header").alias("header"),
                         F.explode("s.records").alias("r"))
     cells = {}
     for pos, name in enumerate(JOB_DETAILS_COLUMNS):
         # Cells are found by header name, so a file with reordered columns still reads correctly.
-        idx = F.coalesce(F.array_position(F.col("header"), F.lit(name)), F.lit(pos + 1))
+        idx = F.coalesce(F.nullif(F.array_position(F.col("header"), F.lit(name)), F.lit(0)), F.lit(pos + 1))
         cells[name] = na_to_null(F.try_element_at(F.col("r.fields"), idx.cast("int")))
     return recs.select("export_id", "run_id", "exported_at", F.col("r.row_no").alias("row_no"),
                        *[v.alias(k) for k, v in cells.items()], F.col("r.reason").alias("reason"))

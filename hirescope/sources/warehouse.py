@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import datetime as _dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Load folders this process created, per table: only these may be removed again by it.
-_OWN_LOADS: dict[str, list[str]] = {}
+# When and where this process has loaded each table: only these folders may be removed again by it.
+_OWN_LOADS: dict[str, list[tuple[float, str]]] = {}
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """The session's warehouse folder, which must be a shared one on a cluster."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and root.startswith(("/", "file:")):
+        raise RuntimeError("set spark.sql.warehouse.dir to a shared folder for this job")
+    return root
 
 
 def load_table(df: DataFrame, name: str = "jobs", location_root: str | None = None) -> DataFrame:
@@ -22,8 +27,8 @@ def load_table(df: DataFrame, name: str = "jobs", location_root: str | None = No
 
     All rows are written in one job to a new folder first. Only after that write has succeeded is
     the old table dropped and recreated over the new folder, so a failed load leaves the previous
-    table untouched and never a partial one. This process keeps its previous load and removes older
-    ones it made; loads of other processes are left to the retention policy of the warehouse.
+    table untouched and never a partial one. Earlier loads stay, as DataFrames may still read them; see
+    `remove_old_loads`.
     """
     spark = df.sparkSession
     root = (location_root or f"{warehouse_dir(spark)}/{name}_loads").rstrip("/")
@@ -32,20 +37,21 @@ def load_table(df: DataFrame, name: str = "jobs", location_root: str | None = No
     df.write.mode("errorifexists").parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
-    # The previous load stays, so a DataFrame read from it before this call still works; older
-    # loads made by this process are removed.
-    loads = _OWN_LOADS.setdefault(name, [])
-    loads.append(path)
-    while len(loads) > 2:
-        _remove_own_folder(spark, loads.pop(0))
+    _OWN_LOADS.setdefault(name, []).append((time.monotonic(), path))
     return spark.table(name)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
+def remove_old_loads(spark: SparkSession, name: str, older_than_seconds: float) -> None:
+    """Removes loads of table `name` that this process made that long ago or earlier, but never the newest.
+
+    Call it when no DataFrame read from those loads is in use any more.
+    """
+    loads = _OWN_LOADS.get(name, [])
+    for made, path in loads[:-1]:
+        if time.monotonic() - made >= older_than_seconds:
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+            loads.remove((made, path))
 
 
 def text_staging(df: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 Each page is parsed once, when it arrives, and its cards (never its HTML) are stored by run. A
 later page can change a run's listings anywhere: a refetch replaces a page, an empty page cuts a
 city, an earlier card of a URL can arrive late. So after each micro-batch the listings of the runs
-that batch touched are rebuilt from their stored cards and replace those runs' partitions; other
-runs are not read. Batches and runs are both written with dynamic partition overwrite, so replays
-after a restart are idempotent.
+that batch touched are rebuilt from their stored cards; other runs are not read. Each batch notes the runs
+it has rebuilt, and a run's listings are those of its newest rebuild, even if that is empty. A batch that is
+replayed after a restart overwrites its own folders.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from hirescope import schemas
 from hirescope.operators import listings as L
+from hirescope.sources.warehouse import load_table
 from hirescope.streaming.changelog import path_exists, run_available, state_dir, stream_of
 
 PARSED = T.StructType([
@@ -29,7 +30,7 @@ PARSED = T.StructType([
 
 def listings_live(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     root = state_dir(spark, "listings", source_dir)
-    pages_path, listings_path = f"{root}/pages", f"{root}/listings"
+    pages_path, listings_path, rebuilt_path = f"{root}/pages", f"{root}/listings", f"{root}/rebuilt"
     pages = stream_of(spark, source_dir, "listing_pages", max_files_per_trigger)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -39,10 +40,13 @@ def listings_live(spark: SparkSession, source_dir: str, max_files_per_trigger: i
         stored = spark.read.schema(PARSED).parquet(pages_path)
         touched = stored.join(batch.select("run_id").distinct(), "run_id", "left_semi")
         rebuilt = L.first_card_per_url(L.kept_cards(touched)).select(*L.LISTING_COLUMNS)
-        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(listings_path))
+        rebuilt.write.mode("overwrite").parquet(f"{listings_path}/batch={batch_id}")
+        batch.select("run_id").distinct().write.mode("overwrite").parquet(f"{rebuilt_path}/batch={batch_id}")
 
     run_available(pages.writeStream.foreachBatch(fold), f"{root}/checkpoint")
-    if not path_exists(spark, listings_path):
-        return spark.createDataFrame([], schemas.LISTINGS)
-    return spark.read.schema(schemas.LISTINGS).parquet(listings_path).select(*L.LISTING_COLUMNS)
+    if not path_exists(spark, rebuilt_path):
+        return load_table(spark.createDataFrame([], schemas.LISTINGS).select(*L.LISTING_COLUMNS), "listings")
+    newest = spark.read.schema("run_id long, batch long").parquet(rebuilt_path).groupBy("run_id").agg(F.max("batch").alias("batch"))
+    versions = T.StructType([*schemas.LISTINGS.fields, T.StructField("batch", T.LongType())])
+    stored = spark.read.schema(versions).parquet(listings_path)
+    return load_table(stored.join(newest, ["run_id", "batch"], "left_semi").select(*L.LISTING_COLUMNS), "listings")

@@ -73,7 +73,7 @@ def test_run_merge_is_order_independent_and_idempotent(spark, data_root):
     store = RunStore(spark, tempfile.mkdtemp(prefix="runs-"))
     for run in reversed(runs):  # newest run first: late older runs must not win
         store.merge(records.filter(F.col("run_id") == run))
-    store.merge(records.filter(F.col("run_id") == runs[-1]), only_new=False)  # merging again changes nothing
+    store.merge(records.filter(F.col("run_id") == runs[-1]))  # merging again changes nothing
     expected = build_jobs(records)
     got = store.jobs()
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
