@@ -3,12 +3,14 @@
 A line is dropped when an earlier line equals it or differs from it by one edit. One edit leaves all but one of
 a line's `SEGMENTS` segments as they are, so two such lines share a key made of the other segments. The segments
 are laid out for a given length, so each line looks for partners of its own length and of one character less.
-Lines that share a key are verified with Spark's banded edit distance.
+Lines that share a key are verified with Spark's banded edit distance. Where more lines share a key than they
+have characters (lines made from one template), comparing them in pairs would cost more than listing what each
+becomes without one character of the segment left out, so these lists decide there: no pairs are formed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.llm.tables import staged
@@ -34,26 +36,74 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _keys(line: Column) -> Column:
-    """Keys for partners of the same length and of one character less, one for each segment left out."""
+    """Keys for partners of the same length and of one character less, one for each segment left out.
+
+    `start` and `rest` are the numbers of characters before and after that segment.
+    """
     def key(shorter: int, segment: int) -> Column:
         base = F.char_length(line) - shorter
         start, end = F.floor(base * segment / SEGMENTS).cast("int"), F.floor(base * (segment + 1) / SEGMENTS).cast("int")
         rest = base - end
-        return F.xxhash64(base, F.lit(segment), F.substring(line, F.lit(1), start), F.right(line, rest))
+        hashed = F.xxhash64(base, F.lit(segment), F.substring(line, F.lit(1), start), F.right(line, rest))
+        return F.struct(hashed.alias("key"), F.lit(shorter).alias("shorter"), start.alias("start"), rest.alias("rest"))
 
     return F.array(*[key(shorter, segment) for shorter in range(MAX_EDITS + 1) for segment in range(SEGMENTS)])
 
 
+def _digest(line: str) -> list[Column]:
+    return [F.xxhash64(line).alias("x"), F.xxhash64(F.lit("second"), line).alias("y")]
+
+
+def _picked(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def _near_in_pairs(members: DataFrame) -> DataFrame:
+    """Lines with an earlier partner of the same key, found by comparing all lines of a key."""
+    earlier = members.select(F.col("key").alias("k"), F.col("line").alias("other"), F.col("first").alias("before"))
+    return (members.join(earlier, (F.col("key") == F.col("k")) & (F.col("before") < F.col("first")) & (F.col("line") != F.col("other")))
+            .filter(F.levenshtein("line", "other", MAX_EDITS) >= 0).select(*_digest("line")))
+
+
+def _near_by_deletion(members: DataFrame) -> DataFrame:
+    """Lines with an earlier partner of the same key, found by what is left of the segment without one character.
+
+    Lines of one length that agree without the character at one place differ in that character alone. A line
+    that without some character equals a shorter one differs from it by that character alone.
+    """
+    segment = F.col("segment")
+    def left(kind: str, longer: Column, place: Column, text: Column) -> Column:
+        return F.struct(F.xxhash64(F.lit(kind), "key", place, text).alias("v"), F.xxhash64(F.lit(kind), text, place, "key").alias("w"),
+                        longer.alias("longer"))
+
+    def without(i: Column) -> Column:
+        return F.concat(F.substring(segment, F.lit(1), i - 1), F.substring(segment, i + 1, F.char_length(segment)))
+
+    places, anywhere = F.sequence(F.lit(1), F.char_length(segment)), F.lit(0)
+    equal_length = F.concat(F.transform(places, lambda i: left("replaced", F.lit(None).cast("boolean"), i, without(i))),
+                            F.array(left("removed", F.lit(False), anywhere, segment)))
+    one_more = F.transform(places, lambda i: left("removed", F.lit(True), anywhere, without(i)))
+    inside = F.substring("line", F.col("start") + 1, F.char_length("line") - F.col("start") - F.col("rest"))
+    listed = members.withColumn("segment", inside).select(
+        *_digest("line"), "first", F.inline(F.when(F.col("shorter") == 0, equal_length).otherwise(one_more)))
+    group = Window.partitionBy("v", "w")
+    first_of = lambda longer: F.min(F.when(F.col("longer") == longer, F.col("first"))).over(group)
+    rival = (F.when(F.col("longer").isNull(), F.min("first").over(group)).when(F.col("longer"), first_of(False)).otherwise(first_of(True)))
+    return listed.withColumn("rival", rival).filter(F.col("rival") < F.col("first")).select("x", "y")
+
+
 def near_lines(lines: DataFrame) -> DataFrame:
-    """The distinct lines (`line`) that differ by one edit from a line whose first place is earlier."""
-    keyed = lines.select("line", "place", F.explode(_keys(F.col("line"))).alias("key"))
+    """Digests (x, y) of the distinct lines that differ by one edit from a line whose first place is earlier."""
+    keyed = lines.select("line", "place", F.inline(_keys(F.col("line"))))
     ids = keyed.select("key", F.xxhash64("line").alias("id")).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     shared = staged(ids.filter("low <> high").select(F.col("key").alias("shared")), "shared-keys")
-    picked = F.broadcast(shared) if shared.count() <= BROADCAST_KEYS else shared
-    members = staged(keyed.join(picked, F.col("key") == F.col("shared")).groupBy("key", "line").agg(F.min("place").alias("first")), "members")
-    earlier = members.select(F.col("key").alias("k"), F.col("line").alias("other"), F.col("first").alias("before"))
-    return (members.join(earlier, (F.col("key") == F.col("k")) & (F.col("before") < F.col("first")) & (F.col("line") != F.col("other")))
-            .filter(F.levenshtein("line", "other", MAX_EDITS) >= 0).select("line").distinct())
+    members = staged(keyed.join(_picked(shared), F.col("key") == F.col("shared")).groupBy("key", "shorter", "start", "rest", "line")
+                     .agg(F.min("place").alias("first")), "members")
+    crowded = staged(members.groupBy("key").agg(F.count("*").alias("n"), F.max(F.char_length("line")).alias("chars"))
+                     .filter("n > chars").select(F.col("key").alias("crowded")), "crowded-keys")
+    crowded, is_crowded = _picked(crowded), F.col("key") == F.col("crowded")
+    return (_near_in_pairs(members.join(crowded, is_crowded, "left_anti"))
+            .union(_near_by_deletion(members.join(crowded, is_crowded, "left_semi"))).distinct())
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -65,9 +115,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     `text` are read.
     """
     lines = _lines(docs)
-    digest = [F.xxhash64("line").alias("x"), F.xxhash64(F.lit("second"), "line").alias("y")]
+    digest = _digest("line")
     again = lines.select(*digest, "place").groupBy("x", "y").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
-    near = near_lines(lines).select(*digest, F.lit(True).alias("near"))
+    near = near_lines(lines).withColumn("near", F.lit(True))
     verdicts = staged(again.select("x", "y", "first").join(near, ["x", "y"], "full")
                       .select(F.col("x").alias("of_x"), F.col("y").alias("of_y"), "first", "near"), "line-verdicts")
     dropped = (lines.select(*digest, "place").join(verdicts, (F.col("x") == F.col("of_x")) & (F.col("y") == F.col("of_y")))

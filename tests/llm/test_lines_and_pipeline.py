@@ -26,6 +26,8 @@ def test_lines_against_all_pairs(spark):
             lines.append(line[:at] + r.choice("qz") + line[at + (kind < 0.3) :] if kind < 0.5 else line[:at] + line[at + 1 :] if kind < 0.6 else f" {line} ")
         rows.append((doc_id, "\n".join([*lines, "short", ""]), 1))
     rows += [(100, None, 1), (101, "", 1), (None, base[0], 1), (102, "y" * 200_000, 1)]
+    # More lines of one template than they have characters.
+    rows += [(200 + i, f"the meter in the hall shows {''.join(r.choices('12', k=r.randint(5, 7)))} units at noon today", 1) for i in range(150)]
     first, expected = {}, {}
     for doc_id, text, _ in sorted(rows, key=lambda x: (x[0] is None, x[0])):
         for at, line in enumerate((text or "").split("\n")):
