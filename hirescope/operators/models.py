@@ -72,37 +72,35 @@ def skill_premium(jobs: DataFrame) -> DataFrame:
     return spark.createDataFrame([(t, float(c), n) for t, c in zip(TERMS, coef)], schema)
 
 
-def salary_estimate(jobs: DataFrame, folds: int = 5, min_group: int = 5) -> DataFrame:
-    """A minimum-salary estimate for every posting, disclosed or not.
+# Comparable postings, from all to those of the same level and core tools.
+COMPARABLE = ((), ("experience_level",), ("experience_level", "sql", "python"),
+              ("experience_level", "sql", "python", "excel", "power_bi", "tableau"))
 
-    The estimate is the median salary of comparable postings, backing off from (level, location)
-    to level to all postings when a group has fewer than `min_group` salaries; medians minimise
-    absolute error. Postings with a known salary are estimated out of fold: their own fold (a hash
-    of the URL) is left out of the medians they see, so no posting is predicted from itself.
 
-    Models are fitted on a (fold, level, location, salary) -> count histogram, which is bounded by
-    the distinct salaries, so fitting one model per fold replicates that small table, not the rows.
+def salary_estimate(jobs: DataFrame, folds: int = 5, prior: float = 20.0) -> DataFrame:
+    """A minimum-salary estimate for every posting, disclosed or not; no rows if no salary is known.
+
+    The estimate is the median salary of comparable postings; medians minimise absolute error. Each group of
+    `COMPARABLE` is shrunk towards the wider one before it, which weighs as much as `prior` salaries, so small
+    groups move the estimate little. Postings with a known salary are estimated out of fold: their own fold (a
+    hash of the URL) is left out of the medians they see, so no posting is predicted from itself,
+    except where no other fold has a salary: there the median of all serves.
+
+    Models are fitted on a histogram of salaries per fold and group, which is bounded by the distinct salaries,
+    so fitting one model per fold replicates that small table, not the rows.
     """
-    fold = (F.abs(F.xxhash64("job_url")) % folds).cast("int")
-    base = jobs.select("job_url", "experience_level", "location_clean",
-                       F.col("salary_lpa_min").cast("double").alias("y"), fold.alias("fold"))
-    hist = (base.filter(F.col("y").isNotNull()).groupBy("fold", "experience_level", "location_clean", "y")
-            .agg(F.count(F.lit(1)).alias("w")))
+    keys = COMPARABLE[-1]
+    fold = F.pmod(F.xxhash64("job_url"), F.lit(folds)).cast("int")
+    base = jobs.select("job_url", *keys, F.col("salary_lpa_min").cast("double").alias("y"), fold.alias("fold"))
+    hist = base.filter(F.col("y").isNotNull()).groupBy("fold", *keys, "y").agg(F.count(F.lit(1)).alias("w"))
     # Model f is fitted on every fold but f; model -1 on all folds (for postings without salary).
     model_ids = F.explode(F.sequence(F.lit(-1), F.lit(folds - 1))).alias("model_fold")
     fitted = hist.select("*", model_ids).filter(F.col("fold") != F.col("model_fold")).drop("fold")
-
-    def medians(keys, name):
-        return fitted.groupBy("model_fold", *keys).agg(
-            F.percentile(F.col("y"), 0.5, F.col("w")).alias(name), F.sum("w").alias(f"{name}_n"))
-
-    by_both = medians(["experience_level", "location_clean"], "m2")
-    by_level = medians(["experience_level"], "m1")
-    overall = medians([], "m0")
     scored = base.withColumn("model_fold", F.when(F.col("y").isNotNull(), F.col("fold")).otherwise(F.lit(-1)))
-    scored = (scored.join(by_both, ["model_fold", "experience_level", "location_clean"], "left")
-              .join(by_level, ["model_fold", "experience_level"], "left")
-              .join(overall, ["model_fold"], "left"))
-    pick = F.coalesce(F.when(F.col("m2_n") >= min_group, F.col("m2")),
-                      F.when(F.col("m1_n") >= min_group, F.col("m1")), F.col("m0"), F.lit(0.0))
-    return scored.select("job_url", pick.cast("double").alias("predicted_salary"))
+    scored = scored.join(F.broadcast(hist.agg(F.percentile("y", 0.5, F.col("w")).alias("estimate"))))  # one row
+    for group in COMPARABLE:
+        medians = fitted.groupBy("model_fold", *group).agg(F.percentile("y", 0.5, F.col("w")).alias("m"), F.sum("w").alias("n"))
+        weight = F.when(F.lit(not group), 1.0).otherwise(F.col("n") / (F.col("n") + prior))
+        shrunk = F.coalesce(F.col("m") * weight + F.col("estimate") * (1 - weight), F.col("estimate"))
+        scored = scored.join(F.broadcast(medians), ["model_fold", *group], "left").withColumn("estimate", shrunk).drop("m", "n")
+    return scored.filter("estimate is not null").select("job_url", F.col("estimate").alias("predicted_salary"))

@@ -121,7 +121,25 @@ def test_salary_estimate_out_of_fold_medians(spark):
     rows = [(f"u{i}", "Mid", "Pune", float(v)) for i, v in enumerate([1, 2, 3, 4, 5, 6, 7, 8, 9, 100])]
     rows.append(("x", "Mid", "Pune", None))
     jobs = spark.createDataFrame(rows, "job_url string, experience_level string, location_clean string, s double") \
-        .withColumn("salary_lpa_min", F.col("s").cast("decimal(12,2)"))
-    est = {r.job_url: r.predicted_salary for r in models.salary_estimate(jobs, folds=2, min_group=1).collect()}
+        .withColumn("salary_lpa_min", F.col("s").cast("decimal(12,2)")) \
+        .withColumns({flag: F.lit(0) for flag in ("sql", "python", "excel", "power_bi", "tableau")})
+    est = {r.job_url: r.predicted_salary for r in models.salary_estimate(jobs, folds=2, prior=0.0).collect()}
     assert est["x"] == 5.5
     assert all(est[f"u{i}"] is not None for i in range(10))
+
+
+def test_salary_estimate_on_held_out_postings(spark, data_root):
+    """Error on a held-out fifth against that of the median: no worse on the given salaries, which follow nothing,
+    and at most half on salaries made up from level and Python."""
+    from hirescope.plans.warehouse import jobs
+    given = jobs(spark, f"{data_root}/sf0.1").select("job_url", "experience_level", "salary_lpa_min", "sql", "python", "excel", "power_bi", "tableau")
+    level = F.when(F.col("experience_level") == "Entry", 4).when(F.col("experience_level") == "Mid", 8) \
+        .when(F.col("experience_level") == "Senior", 16).otherwise(6)
+    for rows, most in ((given, 1.1), (given.withColumn("salary_lpa_min", (level + 3 * F.col("python")).cast("decimal(12,2)")), 0.5)):
+        rows = rows.checkpoint()
+        held = F.pmod(F.hash("job_url"), F.lit(5)) == 0
+        known = rows.withColumn("salary_lpa_min", F.when(~held, F.col("salary_lpa_min")))
+        middle = known.agg(F.median("salary_lpa_min")).first()[0]
+        errors = rows.filter(held & F.col("salary_lpa_min").isNotNull()).join(models.salary_estimate(known), "job_url").agg(
+            F.avg(F.abs(F.col("salary_lpa_min") - F.col("predicted_salary"))), F.avg(F.abs(F.col("salary_lpa_min") - middle))).first()
+        assert errors[0] <= most * errors[1]
