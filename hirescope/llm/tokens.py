@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 # White space other than these two may join its neighbours into one token, so such texts are encoded whole.
-_OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]")
+_OTHER_SPACE = re.compile(r"[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # Distinct pieces whose ids a worker remembers (about 200 bytes each).
 REMEMBERED = 1_200_000
