@@ -63,6 +63,21 @@ def test_ordered_texts_score_above_shuffled_ones(spark):
     assert language_model.score(docs.limit(0)).count() == 0
 
 
+def test_every_word_counts_by_its_own_frequency(spark):
+    random.seed(5)
+    filler = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "nrstlm"]  # 150 words, more than have a class of their own
+    rows = [(i, " ".join(random.choices(filler, k=400)), "", "", "") for i in range(20)]
+    rows += [(100 + i, f"ban {word} ban", "", "", "") for i, word in enumerate(["walking"] * 4 + ["talking", "WALKING"])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    looked_up = {r.doc_id: r.log_likelihood for r in language_model.score(docs).collect()}
+    assert looked_up[100] - looked_up[104] == pytest.approx(np.log(5)) and looked_up[105] == pytest.approx(looked_up[100])
+    joined = {r.doc_id: r.log_likelihood for r in language_model.score(docs, common=1.0).collect()}
+    assert joined == pytest.approx(looked_up)
+    other = spark.createDataFrame([(1, "ban talking ban", "", "", ""), (2, "ban stalking ban", "", "", "")], SCHEMA)
+    known, unseen = (r.log_likelihood for r in language_model.score(other, docs).orderBy("doc_id").collect())
+    assert known == pytest.approx(looked_up[104]) and unseen == pytest.approx(known)
+
+
 def test_shingle_sets_against_python_sets():
     random.seed(6)
     texts = [" ".join(random.choices(["a", "B", "b", "é", "x\ty"], k=random.randint(0, 30))) for _ in range(200)] + [None, "", "one", "\n"]
