@@ -161,14 +161,14 @@ def vocabulary(counts: DataFrame, common: float = COMMON) -> Vocabulary:
     return Vocabulary(frequent, words[order], np.log(known["n"].to_numpy()[order]), np.log(sizes + 1))
 
 
-def _learn(flat, frequent: np.ndarray, stride: int, turn: int):
+def _learn(flat, frequent: np.ndarray, rounds: int, turn: int):
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, squares, seen = flat.value.copy(), np.full(len(flat.value), 1e-6, np.float32), 0
         for batch in batches:
             for _, data, offsets in text_slices(batch["text"]):
                 classes, _, rows = word_classes(data, offsets, frequent)
-                around = contexts(classes, rows)[turn::stride]
-                classes = classes[turn::stride]
+                around = contexts(classes, rows)[turn::rounds]
+                classes = classes[turn::rounds]
                 for at in range(0, len(classes), 512):
                     step = gradient(own, around[at : at + 512], classes[at : at + 512])
                     squares = 0.98 * squares + 0.02 * step**2
@@ -180,12 +180,12 @@ def _learn(flat, frequent: np.ndarray, stride: int, turn: int):
     return learn
 
 
-def train(docs: DataFrame, frequent: np.ndarray, rounds: int = 2, stride: int = 8) -> np.ndarray:
-    """Parameters after `rounds` passes over all documents, each learning from every `stride`-th word."""
+def train(docs: DataFrame, frequent: np.ndarray, rounds: int = 2) -> np.ndarray:
+    """Parameters after `rounds` passes over all documents, which share out the words: each word is learned from once."""
     flat = start_parameters()
     for turn in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(flat)
-        learned = in_python(docs.select("text"), _learn(shared, frequent, stride, turn), "parameter long, total double, seen long")
+        learned = in_python(docs.select("text"), _learn(shared, frequent, rounds, turn), "parameter long, total double, seen long")
         averages = learned.groupBy("parameter").agg((F.sum("total") / F.sum("seen")).alias("value")).collect()
         for r in averages:
             flat[r.parameter] = r.value

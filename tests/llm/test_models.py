@@ -78,6 +78,12 @@ def test_every_word_counts_by_its_own_frequency(spark):
     assert known == pytest.approx(looked_up[104]) and unseen == pytest.approx(known)
 
 
+def test_words_at_all_positions_are_learned(spark):
+    cycle = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(i, " ".join([cycle] * 100), "", "", "") for i in range(200)], SCHEMA)
+    assert language_model.score(docs).first().mean_log_likelihood > -1
+
+
 def test_shingle_sets_against_python_sets():
     random.seed(6)
     texts = [" ".join(random.choices(["a", "B", "b", "é", "x\ty"], k=random.randint(0, 30))) for _ in range(200)] + [None, "", "one", "\n"]
