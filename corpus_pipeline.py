@@ -13,8 +13,11 @@ from hirescope.session import table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents that have a language; texts without any letter go."""
-    known = language_id.identify(docs, language_id.fit(docs))
+    """Keeps the documents that have a language; texts without any letter go, whether or not any text is labelled."""
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    known = language_id.identify(docs, model)
     return known.filter(F.col("language.lang") != language_id.UNDETERMINED).select(*docs.columns)
 
 

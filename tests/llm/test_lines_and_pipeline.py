@@ -64,3 +64,10 @@ def test_every_stage_takes_effect(spark):
     assert len(packed) == docs.count() > 30
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, spark.createDataFrame([], docs.schema), "").count() == 0
+
+
+def test_unlabelled_texts_stay(spark):
+    rows = [(1, "the cat sat"), (2, "жук"), (3, "12 !?"), (4, ""), (5, None), (None, "a")]
+    docs = spark.createDataFrame([(i, text, None, "s", 1) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, None}
