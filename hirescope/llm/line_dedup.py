@@ -1,8 +1,9 @@
 """Near-equal lines across documents by a segment-partition edit join.
 
-A line is dropped when an earlier line equals it or differs from it by one edit. One edit leaves all but one of
-a line's `SEGMENTS` segments as they are, so two such lines share a key made of the other segments. The segments
-are laid out for a given length, so each line looks for partners of its own length and of one character less.
+A line is dropped when an earlier line equals it or, from `MIN_CHARS` characters on, differs from it by one edit.
+One edit leaves all but one of a line's `SEGMENTS` segments as they are, so two such lines share a key made of the
+other segments. The segments are laid out for a given length, so each line looks for partners of its own length and
+of one character less.
 Lines that share a key are verified with Spark's banded edit distance. Where more lines share a key than they
 have characters (lines made from one template), comparing them in pairs would cost more than listing what each
 becomes without one character of the segment left out, so these lists decide there: no pairs are formed.
@@ -18,7 +19,7 @@ from hirescope.llm.tables import staged
 MAX_EDITS = 1
 # One more than the edits would do; the third makes keys of two segments, which few unrelated lines share.
 SEGMENTS = MAX_EDITS + 2
-# Shorter lines recur by chance and always stay.
+# One edit makes another word of a shorter line, so only equal ones are repeats there.
 MIN_CHARS = 25
 # Up to so many shared keys are sent to every executor (16 MB); more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
@@ -29,9 +30,9 @@ def _document() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Long enough lines, trimmed: `place` orders them by document (null ids last) and line number."""
+    """Lines that are not blank, trimmed: `place` orders them by document (null ids last) and line number."""
     return (docs.select("doc_id", _document().alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\x0c"))).filter(F.char_length("line") >= MIN_CHARS)
+            .withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\x0c"))).filter("line <> ''")
             .select("line", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "document", "at").alias("place")))
 
 
@@ -93,8 +94,11 @@ def _near_by_deletion(members: DataFrame) -> DataFrame:
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """Digests (x, y) of the distinct lines that differ by one edit from a line whose first place is earlier."""
-    keyed = lines.select("line", "place", F.inline(_keys(F.col("line"))))
+    """Digests (x, y) of the distinct lines that differ by one edit from a line whose first place is earlier.
+
+    Both have at least `MIN_CHARS` characters.
+    """
+    keyed = lines.filter(F.char_length("line") >= MIN_CHARS).select("line", "place", F.inline(_keys(F.col("line"))))
     ids = keyed.select("key", F.xxhash64("line").alias("id")).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     shared = staged(ids.filter("low <> high").select(F.col("key").alias("shared")), "shared-keys")
     members = staged(keyed.join(_picked(shared), F.col("key") == F.col("shared")).groupBy("key", "shorter", "start", "rest", "line")
@@ -109,8 +113,8 @@ def near_lines(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """One row per row of `docs`: doc_id, n_lines, n_dropped, dropped (line numbers from 0), document.
 
-    Lines are compared without the white space around them. The first place of a line stays unless an even
-    earlier line differs by one edit; places are ordered by document id, null last, and line number. Null and
+    Lines of any length are compared, without the white space around them; blank lines stay. The first place of a
+    line stays unless an even earlier line differs by one edit and both have at least `MIN_CHARS` characters; places are ordered by document id, null last, and line number. Null and
     empty texts have no lines; repeated rows get equal answers; an empty table gives no rows. Only `doc_id` and
     `text` are read.
     """

@@ -31,13 +31,15 @@ def test_lines_against_all_pairs(spark):
     first, expected = {}, {}
     for doc_id, text, _ in sorted(rows, key=lambda x: (x[0] is None, x[0])):
         for at, line in enumerate((text or "").split("\n")):
-            if len(line.strip()) >= line_dedup.MIN_CHARS:
+            if line.strip():
                 first.setdefault(line.strip(), (doc_id is None, doc_id or 0, at))
-    near = {a for a in first for b in first if first[b] < first[a] and distance_at_most_one(a, b)}
+    long = [line for line in first if len(line) >= line_dedup.MIN_CHARS]
+    near = {a for a in long for b in long if first[b] < first[a] and distance_at_most_one(a, b)}
     for doc_id, text, _ in rows:
         lines = [line.strip() for line in (text or "").split("\n")]
         expected[doc_id] = [at for at, line in enumerate(lines) if line in near or line in first and first[line] < (doc_id is None, doc_id or 0, at)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, line int")
+    assert 5 not in expected[0] and all(5 in expected[i] for i in range(1, 60))  # the line "short" stays once
     assert near and {r.doc_id: r.dropped for r in line_dedup.repeated_lines(docs).collect()} == expected
     cleaned = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     for doc_id, text, _ in rows:
