@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm import exact_dedup, language_id, language_model, line_dedup, main_text, mixing, near_duplicates, packing, quality, token_files
+from hirescope.llm import exact_dedup, filter_audit, language_id, language_model, line_dedup, main_text, mixing, near_duplicates, packing, quality, token_files
 from hirescope.session import table, work_dir
 
 
@@ -70,3 +70,8 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lines of each document that an earlier document has already, up to one edit."""
     return line_dedup.repeated_lines(table(spark, source_dir, "documents")).drop("document")
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five document filters remove in every order, per language, with the good and toxic documents among it."""
+    return filter_audit.audit(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))

@@ -1,6 +1,6 @@
 """Word and word-shingle hashes of whole text columns, computed on the Arrow buffers.
 
-A word is a maximal run of bytes outside `[\\x20\\x09-\\x0D]`, with A-Z lower-cased. Words are hashed
+A word is a maximal run of bytes outside `[\\x20\\x09-\\x0D]`, with A-Z lower-cased unless asked otherwise. Words are hashed
 with a polynomial over their bytes, evaluated for all words of a slice at once from one prefix sum, so
 the cost per text is a few array passes and no Python object per word. All arithmetic is modulo 2**64.
 """
@@ -67,10 +67,10 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of a slice, and the rows' positions as in `word_bounds`."""
     starts, ends, rows = word_bounds(data, offsets)
-    lower = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
+    lower = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32) if fold_case else data
     size = 1 << max(21, len(data).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
