@@ -22,7 +22,7 @@ from hirescope.llm.words import text_slices, word_hashes
 FILTERS = "ABCDE"
 SIGNS = b"#$%&*|"
 # Ids in one range. A range is what one task holds of a part.
-RANGE = 2**18
+RANGE = 2**14
 
 
 def failures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -6,40 +6,30 @@ every non-empty segment subset, for the size band of its smaller partners, and s
 
 Cost decides what happens with a signature. Short lists are paired, and a pair is a candidate only if it shares
 as many signatures as the pigeonhole asks for. Long lists (frequent passages, large groups of variants) are not
-paired. Only sets that may have no other common signature than those are compared without the index, block by
-block within their size class. All candidates are verified on the whole sets.
+paired. Only sets that may have no other common signature than those count as a crowd, which is linked by its
+rarest shingles. All links are verified on the whole sets.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.components import components
+from hirescope.llm.linking import PART, WHOLE, common_signatures, in_buckets, link_documents, set_ids
 from hirescope.llm.tables import in_python, partitions, staged
 from hirescope.llm.words import mix, shingle_sets
 from hirescope.session import share_package
 
 WIDTH = 5
-# Linked when PART * intersection >= WHOLE * union, that is from a similarity of 0.8.
-PART, WHOLE = 5, 4
 # Size bands: each ends at 1.5 times its start. Similar sets lie in the same band or in neighbours.
 _EDGES = [1, 2]
 while _EDGES[-1] < 2**40:
     _EDGES.append(max(_EDGES[-1] + 1, _EDGES[-1] * 3 // 2))
 EDGES = np.array(_EDGES)
-# Lists of more sets than this are long.
-LONG_LIST = 40
-# Sets in one block of the comparison without index.
-BLOCK = 256
-# Up to so many ids are sent to every executor to pick their texts (16 MB); more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 
 
 def differences(band: np.ndarray) -> np.ndarray:
@@ -52,12 +42,6 @@ def segments(band: np.ndarray) -> np.ndarray:
     return np.where(differences(band) == 0, 1, EDGES[band] // 2 + 12)
 
 
-def set_ids(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Two 64-bit sums per set that identify it; the first one is the set's `node`."""
-    sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(seed)))]) for seed in (1, 2)]
-    return np.stack([s[offsets[1:]] - s[offsets[:-1]] for s in sums], 1)
-
-
 def signatures(hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For the own and the next lower band: signatures, the set of each, and per set how many it must share.
 
@@ -102,118 +86,11 @@ def _list_signatures(buckets: int):
                 fresh = np.zeros(len(nodes), bool)
                 fresh[np.unique(nodes, return_index=True)[1]] = True
                 signs, of = (np.concatenate(x) for x in list(zip(*signatures(hashes, offsets)))[:2])
-                signs, of = signs[fresh[of]], of[fresh[of]]
-                bucket = (signs >> np.uint64(32)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                signs, members, bucket = signs[order].astype(np.uint32), nodes[of[order]], bucket[order].astype(np.int64)
-                cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-                ends = np.append(cuts[1:], len(bucket))
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": bucket[cuts], "signs": pa.array([signs[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-                    "members": pa.array([members[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())})
+                yield in_buckets(signs[fresh[of]], nodes[of[fresh[of]]], buckets)
 
     return emit
 
 
-def _pair_lists(group: pa.Table) -> pa.Table:
-    """Pairs of the short lists of a bucket with their number of common signatures; (node, null) for long lists."""
-    signs = np.frombuffer(b"".join(group["signs"].to_pylist()), np.uint32)
-    members = np.frombuffer(b"".join(group["members"].to_pylist()), np.int64)
-    order = np.lexsort((members, signs))
-    signs, members = signs[order], members[order]
-    fresh = np.append(True, (signs[1:] != signs[:-1]) | (members[1:] != members[:-1]))
-    signs, members = signs[fresh], members[fresh]
-    starts = np.flatnonzero(np.append(True, signs[1:] != signs[:-1]))
-    sizes = np.diff(np.append(starts, len(signs)))
-    size, first = np.repeat(sizes, sizes), np.repeat(starts, sizes)
-    long = members[size > LONG_LIST]
-    left, right = [], []
-    short = np.flatnonzero((size > 1) & (size <= LONG_LIST))
-    for step in range(1, LONG_LIST):
-        short = short[short + step < first[short] + size[short]]
-        left.append(members[short])
-        right.append(members[short + step])
-    pairs, counts = np.unique(np.stack([np.concatenate(left), np.concatenate(right)], 1), axis=0, return_counts=True)
-    nodes, often = np.unique(long, return_counts=True)
-    return pa.table({"a": np.concatenate([pairs[:, 0], nodes]), "b": pa.array(np.concatenate([pairs[:, 1], nodes]), mask=np.arange(len(pairs) + len(nodes)) >= len(pairs)),
-                     "n": np.concatenate([counts, often])})
-
-
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, hashes, offsets in shingle_sets(batch["text"], WIDTH):
-            ids = set_ids(hashes, offsets)
-            yield pa.RecordBatch.from_pydict({
-                "set_id": pa.array([i.tobytes() for i in ids], pa.binary()), "node": ids[:, 0].copy().view(np.int64),
-                "shingles": pa.array([hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())})
-
-
-def similar(common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return PART * common >= WHOLE * (left + right - common)
-
-
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch["x"], batch["y"]):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            keep.append(bool(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y))))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _link_block(group: pd.DataFrame) -> pd.DataFrame:
-    """Links (set, smallest set of its component) among the sets of two blocks, by counting common shingles."""
-    group = group.drop_duplicates("set_id").sort_values("set_id")
-    sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
-    sizes = np.array([len(s) for s in sets])
-    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row, shared = np.repeat(np.arange(len(sets)), sizes), times[column] > 1
-    rank = np.cumsum(times > 1) - 1
-    row, column = row[shared], rank[column[shared]]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        a, b = np.searchsorted(column, [at, at + 4096])
-        table = np.zeros((len(sets), 4096), np.float32)
-        table[row[a:b], column[a:b] - at] = 1
-        common += table @ table.T
-    linked = similar(common, sizes[:, None], sizes[None, :])
-    np.fill_diagonal(linked, True)
-    label = np.arange(len(sets))
-    while True:
-        new = np.where(linked, label[None, :], len(sets)).min(1)
-        new = np.minimum(new, new[new])
-        if (new == label).all():
-            break
-        label = new
-    ids, moved = group["set_id"].to_numpy(), label != np.arange(len(sets))
-    return pd.DataFrame({"a": ids[moved], "b": ids[label[moved]]})
-
-
-def _blocks_of(sets: DataFrame) -> DataFrame:
-    """Each set once for every pair of blocks in which it is compared; `pair` names the pair.
-
-    Similar sets lie in the same size class or in neighbours (a class spans a ratio of 1.3). The driver holds
-    one number per class.
-    """
-    size = F.octet_length("shingles") / 8
-    classed = sets.withColumn("class", F.floor(F.log(size) / math.log(1.3)).cast("int"))
-    blocks = {r["class"]: math.ceil(r["count"] / BLOCK) for r in classed.groupBy("class").count().collect()}
-    count = F.create_map(*[F.lit(x) for item in (blocks or {-1: 0}).items() for x in item])
-    number = lambda c: F.coalesce(F.try_element_at(count, c), F.lit(0))
-    own = F.col("class")
-    classed = classed.withColumn("block", F.pmod(F.xxhash64("set_id"), number(own)).cast("int"))
-    upto = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    name = lambda c, i, d, j: F.concat_ws("-", c, i, d, j)
-    block = F.col("block")
-    pairs = F.concat(
-        F.transform(upto(number(own)), lambda j: name(own, F.least(block, j), own, F.greatest(block, j))),
-        F.transform(upto(number(own + 1)), lambda j: name(own, block, own + 1, j)),
-        F.transform(upto(number(own - 1)), lambda j: name(own - 1, j, own, block)))
-    return classed.select("set_id", "shingles", F.explode(pairs).alias("pair"))
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of `docs`: doc_id, n_shingles, component_id.
 
@@ -228,8 +105,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(partitions(docs), total // 1_000_000)
     listed = in_python(docs.select("text"), _list_signatures(buckets), "bucket long, signs binary, members binary")
-    common = staged(listed.groupBy("bucket").applyInArrow(_pair_lists, "a long, b long, n long")
-                    .groupBy("a", "b").agg(F.sum("n").alias("n")), "common")
+    common = common_signatures(listed)
 
     sets = described.filter("n_shingles > 0").groupBy("set_id").agg(
         F.first("node").alias("node"), F.first("need").alias("need"), F.min("doc_id").alias("doc_id"))
@@ -239,26 +115,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     need = needs.groupBy("node").agg(F.min("need").alias("need"))
     pairs = staged(common.filter("b is not null").join(need.toDF("a", "need_a"), "a").join(need.toDF("b", "need_b"), "b")
                    .filter(F.col("n") >= F.greatest("need_a", "need_b")).select("a", "b"), "pairs")
-    unindexed = needs.filter("need <= 0").select("node")
-
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(unindexed).distinct()
-    wanted = staged(needs.join(nodes, "node").select(F.col("doc_id").alias("wanted")).distinct(), "wanted")
-    picked = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    texts = docs.join(picked, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    whole = staged(in_python(texts, _whole_sets, "set_id binary, node long, shingles binary").filter("octet_length(shingles) > 0")
-                   .dropDuplicates(["set_id"]), "whole")
-    left = whole.select(F.col("node").alias("a"), F.col("set_id").alias("set_a"), F.col("shingles").alias("x"))
-    right = whole.select(F.col("node").alias("b"), F.col("set_id").alias("set_b"), F.col("shingles").alias("y"))
-    checked = in_python(pairs.join(left, "a").join(right, "b").select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "x", "y"),
-                        _verify, "a binary, b binary")
-    blocks = _blocks_of(whole.join(unindexed.distinct(), "node", "left_semi"))
-    links = checked.union(blocks.groupBy("pair").applyInPandas(_link_block, "a binary, b binary"))
-
-    labels = components(links)
-    classes = needs.join(labels.withColumnRenamed("node", "linked"), F.col("set_id") == F.col("linked"), "left").select(
-        "set_id", "doc_id", F.coalesce("label", "set_id").alias("label"))
-    smallest = classes.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    # A written table on this side lets Spark split the shuffle partition of a set with very many copies.
-    named = staged(classes.join(smallest, "label").select(F.col("set_id").alias("of"), "component_id"), "classes")
-    return described.join(named, F.col("set_id") == F.col("of"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return link_documents(docs, described, needs, pairs, needs.filter("need <= 0").select("node"), WIDTH)

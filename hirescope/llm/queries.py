@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm import exact_dedup, filter_audit, language_id, language_model, line_dedup, main_text, mixing, near_duplicates, packing, quality, token_files
+from hirescope.llm import exact_dedup, filter_audit, language_id, language_model, line_dedup, main_text, mixing, near_duplicates, packing, quality, sketch_duplicates, token_files
 from hirescope.session import table, work_dir
 
 
@@ -75,3 +75,9 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """What five document filters remove in every order, per language, with the good and toxic documents among it."""
     return filter_audit.audit(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def sketched_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near duplicates of each document by two-word shingles; its smallest id names it and stays."""
+    found = sketch_duplicates.sketch_duplicates(table(spark, source_dir, "documents"))
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -7,13 +7,13 @@ import random
 from hirescope.llm import near_duplicates
 
 
-def shingles(text):
+def shingles(text, width):
     words = (text or "").lower().split()
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))} if words else set()
 
 
-def expected_components(rows):
-    sets = [shingles(text) for _, text, _ in rows]
+def expected_components(rows, width=5):
+    sets = [shingles(text, width) for _, text, _ in rows]
     label = list(range(len(rows)))
 
     def root(i):
