@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 _OTHER_SPACE = re.compile(r"[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # Distinct pieces whose ids a worker remembers (about 200 bytes each).
-REMEMBERED = 1_200_000
+REMEMBERED = 800_000
 # Texts that are encoded together.
 TEXTS = 128
 
@@ -31,7 +31,7 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 
 class Encoder:
-    """Encodes texts piece by piece: a word with the white space before it.
+    """Encodes texts piece by piece: a word with the white space before it, or without where the tokenizer drops it.
 
     The tokenizers split between a word and the white space after it in any case, so the ids of a text are
     those of its pieces in a row. Words recur, so most pieces are looked up instead of being encoded.
@@ -39,8 +39,9 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        spaced, bare, empty = self._encode(["\n a", "a", " "])
+        self.pieces = str.split if spaced == bare and not empty else _PIECE.findall
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -49,7 +50,7 @@ class Encoder:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null and empty texts."""
         whole = [i for i, text in enumerate(texts) if text and _OTHER_SPACE.search(text)]
         ids = dict(zip(whole, self._encode([texts[i] for i in whole])))
-        pieces = [_PIECE.findall(text) if text and i not in ids else [] for i, text in enumerate(texts)]
+        pieces = [self.pieces(text) if text and i not in ids else [] for i, text in enumerate(texts)]
         new = list(set(chain.from_iterable(pieces)).difference(self.known))
         known = self.known
         if len(known) + len(new) > REMEMBERED:  # the frequent pieces are known by now; new ones serve once

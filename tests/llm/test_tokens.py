@@ -17,15 +17,13 @@ from hirescope.llm import packing, token_files, tokens
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 BYTES, WORDS = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "word_bpe_49k.json")
-TEXTS = ["It's  a\n\n test, isn't it?\t#1  x", "déjà́ vu 日本語 \n ", None, "", " ", "\n\n\n", "a\x1cb\x85c", "<|endoftext|> x",
+TEXTS = ["It's  a\n\n test, isn't it?\t#1  x", "déjà́ vu 日本語 \n ", None, "", " ", "\n\n\n", "a\x1cb\x85c", "<|endoftext|> x", "a  <|endoftext|>b <|startoftext|>",
          "don 't  stop", "e ́ x", "word " * 30_000, "a", "A b C d"]
 
 
 @lru_cache
 def load(path):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def ids(path, text):
