@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from hirescope import config
 from hirescope.functions.text import collapse_ws, contains_any, has_letter_or_digit, strip, word_count
 
-# Line breaks as Python's str.splitlines knows them.
-LINE_BREAK = r"\r\n|[\n\r\x{0b}\x{0c}\x{1c}-\x{1e}\x{85}\x{2028}\x{2029}]"
-
 
 def before_skills_label(text: Column) -> Column:
     """The text before the first 'key skills' or 'preferred keyskills', in any case."""
@@ -32,7 +29,7 @@ def keep_line(line: Column) -> Column:
 def clean_description(text: Column, min_length: int = 150) -> Column:
     """Body sentences of a description: metadata, navigation, short and symbol-only lines dropped,
     the rest joined by single spaces; NULL unless longer than `min_length` characters."""
-    lines = F.transform(F.split(before_skills_label(text), LINE_BREAK), strip)
+    lines = F.transform(F.split(before_skills_label(text), "\n"), strip)
     kept = F.filter(lines, lambda ln: (ln != "") & keep_line(ln))
     joined = strip(collapse_ws(F.array_join(kept, " ")))
     # Wrapping in a one-element array keeps a single reference to `joined`, so Catalyst does not

@@ -164,3 +164,17 @@ def field_sources(listing_rows: DataFrame, fields: DataFrame) -> DataFrame:
     rows = joined.select("run_id", F.inline(F.array(*[F.struct(F.lit(n).alias("field"), s.alias("source"))
                                                       for n, s in per_field])))
     return rows.groupBy("run_id", "field", "source").agg(F.count(F.lit(1)).alias("postings"))
+
+
+def refetch_queue(listing_rows: DataFrame, listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Listed postings whose page arrived in no run, as the next crawl needs them: one row per URL, described by the
+    latest run that lists it, with the number of runs that list it and what became of the attempts so far."""
+    runs = listing_pages.groupBy("run_id").agg(F.max("fetched_at").alias("run_at"))
+    card = F.struct("job_title", "company", "location", "experience", "posted_time", "city", "page_no")
+    listed = listing_rows.join(runs, "run_id").groupBy("job_url").agg(
+        F.max_by(card, F.struct("run_at", "run_id")).alias("card"), F.count(F.lit(1)).alias("listed_runs"))
+    fetched = detail_pages.groupBy("job_url").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count("html").alias("arrived"),
+        F.max_by("status", F.struct("fetched_at", "fetch_id")).alias("last_status"))
+    return (listed.join(fetched, "job_url", "left").filter(F.coalesce("arrived", F.lit(0)) == 0)
+            .select("job_url", "card.*", "listed_runs", F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_status"))

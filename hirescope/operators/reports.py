@@ -250,16 +250,16 @@ def skill_token_counts(jobs: DataFrame) -> DataFrame:
     return counts.withColumn("share", (F.col("postings") / n).cast("double"))
 
 
-def top_skill_tokens(jobs: DataFrame, k: int = 50, min_share: float = 0.01) -> DataFrame:
-    """The k most frequent skill tokens whose share of postings is at least `min_share`.
+def top_skill_tokens(jobs: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Every skill token whose share of postings is at least `min_share`, most frequent first.
 
-    Counting is a partial aggregate per token followed by a distributed top-k, so neither the
-    token vocabulary nor the rows pass through one task; counts are exact, which satisfies any
-    error budget of an approximate heavy-hitters report.
+    Counting is a partial aggregate per token, so neither the token vocabulary nor the rows pass
+    through one task; counts are exact, which satisfies any error budget of an approximate
+    heavy-hitters report.
     """
     counts = skill_token_counts(jobs)
     return (counts.filter(F.col("share") >= min_share).orderBy(F.col("postings").desc(), F.col("skill"))
-            .limit(k).select("skill", F.col("postings").alias("approx_postings")))
+            .select("skill", F.col("postings").alias("approx_postings")))
 
 
 def salary_quantiles_by_level(jobs: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -283,11 +283,14 @@ def job_analytics(jobs: DataFrame) -> DataFrame:
     return jobs.select(*ANALYTICS_COLUMNS)
 
 
+def skill_salary(jobs: DataFrame, semantics: Semantics = DEFAULT) -> DataFrame:
+    return salary_by_skill(jobs, ("SQL", "Python", "Power BI", "Tableau"), semantics)
+
+
 def register_views(jobs: DataFrame, semantics: Semantics = DEFAULT) -> None:
     """Registers job_analytics and skill_salary as temporary views of the session."""
     job_analytics(jobs).createOrReplaceTempView("job_analytics")
-    salary_by_skill(jobs, ("SQL", "Python", "Power BI", "Tableau"), semantics) \
-        .createOrReplaceTempView("skill_salary")
+    skill_salary(jobs, semantics).createOrReplaceTempView("skill_salary")
 
 
 def company_name_key(company: Column) -> Column:

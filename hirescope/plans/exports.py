@@ -21,10 +21,10 @@ def csv_exports_scan(spark, source_dir):
 
 
 def csv_exports_to_jobs(spark, source_dir):
-    """Jobs rows from the exported files, latest export winning, written to table export_jobs."""
+    """Jobs rows from the exported files, latest export winning, written to table `jobs`."""
     exports = _exports(spark, source_dir)
     warehouse.load_table(csv.export_rejects(exports), "csv_export_rejects")
-    return warehouse.load_table(csv.jobs_from_exports(exports), "export_jobs")
+    return warehouse.load_table(csv.jobs_from_exports(exports), "jobs")
 
 
 def csv_stage_write(spark, source_dir, path: str | None = None):

@@ -302,13 +302,10 @@ def history_queries() -> dict[str, str]:
     return q
 
 
-LINE_BREAK = r"\r\n|[\n\r\x{0b}\x{0c}\x{1c}-\x{1e}\x{85}\x{2028}\x{2029}]"
-
-
 def text_queries() -> dict[str, str]:
     """Description cleaning and validity, histogram and box statistics."""
     lines = (f"list_transform(regexp_split_to_array(regexp_split_to_array(job_description, "
-             f"'(?i)key skills|preferred keyskills')[1], {_q(LINE_BREAK)}), lambda l: {_strip('l')})")
+             f"'(?i)key skills|preferred keyskills')[1], '\\n'), lambda l: {_strip('l')})")
     keep = (f"lambda l: l <> '' AND NOT {_any_contains('lower(l)', config.DESCRIPTION_METADATA_PHRASES)} "
             f"AND length(l) >= 20 AND regexp_matches(l, '[\\p{{L}}\\p{{N}}]') "
             f"AND lower(l) NOT IN ({_in_list(config.DESCRIPTION_NAVIGATION_LINES)})")

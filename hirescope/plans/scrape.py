@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators import details as D
 from hirescope.operators.cleaning import clean_postings
+from hirescope.operators.intake import PageStore
 from hirescope.plans.crawl import listings
 from hirescope.schemas import DETAIL_TEXT_COLUMNS, JOBS_COLUMNS
-from hirescope.session import table
+from hirescope.session import source_state_dir, table, work_dir
+from hirescope.sources import csv, warehouse
 
 
 def _details(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,7 +44,31 @@ def job_details_extract(spark, source_dir):
 
 
 def failed_detail_pages(spark, source_dir):
-    return D.failed_detail_pages(listings(spark, source_dir), _details(spark, source_dir))
+    """Writes the rejects of the detail stage to table `detail_rejects`, apart from the good rows."""
+    rejects = D.failed_detail_pages(listings(spark, source_dir), _details(spark, source_dir))
+    return warehouse.load_table(rejects, "detail_rejects")
+
+
+def page_store(spark: SparkSession, source_dir: str) -> PageStore:
+    return PageStore(spark, source_state_dir(spark, "detail_intake", source_dir))
+
+
+def detail_page_intake(spark, source_dir):
+    """Takes in the detail pages of every day since the last run, brings table `current_pages` up to date and
+    returns the log of all days."""
+    store, details = page_store(spark, source_dir), _details(spark, source_dir)
+    if store.take_in(details) or not spark.catalog.tableExists("current_pages"):
+        warehouse.load_table(store.current(details), "current_pages")
+    return store.log().drop("part")
+
+
+def refetch_queue(spark, source_dir, path: str | None = None):
+    """Writes the postings that no run could fetch as a CSV stage for the next crawl, and reads it back."""
+    listed = table(spark, source_dir, "listing_pages")
+    queue = D.refetch_queue(listings(spark, source_dir), listed, _details(spark, source_dir))
+    target = path or work_dir(spark, "stages", f"refetch_queue_{uuid.uuid4().hex}")
+    csv.write_stage(queue, target)
+    return csv.read_stage(spark, target, queue.schema)
 
 
 def pages_to_jobs(spark, source_dir):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.config import DEFAULT, Semantics
-from hirescope.operators import profiling, reports
+from hirescope.operators import book, profiling, reports
 from hirescope.operators.cleaning import build_jobs
 from hirescope.session import table
 from hirescope.sources import warehouse
@@ -201,6 +201,13 @@ def approx_top_skill_tokens(spark, source_dir):
     return reports.top_skill_tokens(jobs(spark, source_dir))
 
 
+def report_book(spark, source_dir):
+    """Cleans the postings once into table `jobs`, registers both views over it and returns the figures of all reports."""
+    current = warehouse.load_table(jobs(spark, source_dir), "jobs")
+    reports.register_views(current)
+    return book.report_book(current)
+
+
 def view_jobs_by_level(spark, source_dir):
     """Postings per level read through the registered job_analytics view."""
     reports.register_views(jobs(spark, source_dir))

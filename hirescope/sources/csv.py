@@ -87,6 +87,15 @@ def write_csv_stage(jobs: DataFrame, path: str) -> None:
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+def write_stage(rows: DataFrame, path: str) -> None:
+    """Writes rows without arrays as a new CSV stage folder, in the same form."""
+    rows.write.options(**_CSV_OPTIONS).csv(path)
+
+
+def read_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+
+
 def read_csv_stage(spark: SparkSession, path: str) -> DataFrame:
     """Reads a CSV stage folder with the declared schema (never inferred)."""
     df = (spark.read.schema(_STAGE_SCHEMA).options(**_CSV_OPTIONS).option("multiLine", "true")

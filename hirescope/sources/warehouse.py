@@ -25,9 +25,9 @@ def warehouse_dir(spark: SparkSession) -> str:
 def load_table(df: DataFrame, name: str = "jobs", location_root: str | None = None) -> DataFrame:
     """Full refresh of catalog table `name` from `df`; returns the table as read back.
 
-    All rows are written in one job to a new folder first. Only after that write has succeeded is
-    the old table dropped and recreated over the new folder, so a failed load leaves the previous
-    table untouched and never a partial one. Earlier loads stay, as DataFrames may still read them; see
+    All rows are written in one job to a new folder first. Only after that write has succeeded does the
+    table move to the new folder, in one step of the catalog, so a load that stops at any point leaves the
+    old table or the new one. Only a table whose columns change is dropped and created anew. Earlier loads stay, as DataFrames may still read them; see
     `remove_old_loads`.
     """
     spark = df.sparkSession
@@ -35,8 +35,13 @@ def load_table(df: DataFrame, name: str = "jobs", location_root: str | None = No
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     path = f"{root}/load_{stamp}_{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    columns = [(f.name, f.dataType) for f in df.schema.fields]
+    if spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema.fields] == columns:
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
     _OWN_LOADS.setdefault(name, []).append((time.monotonic(), path))
     return spark.table(name)
 

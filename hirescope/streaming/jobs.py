@@ -17,11 +17,12 @@ from hirescope.config import FLAG_OF
 from hirescope.operators.cleaning import clean_postings
 from hirescope.operators.reports import FIVE_TOOLS
 from hirescope.schemas import DETAIL_TEXT_COLUMNS, JOBS, JOBS_COLUMNS
+from hirescope.sources.warehouse import load_table
 from hirescope.streaming.changelog import ChangeLog, run_available, state_dir, stream_of
 
 
 def jobs_upsert_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Folds the posting-record stream into the jobs table and returns the table after the stream.
+    """Folds the posting-record stream into the jobs table and returns the table `jobs` after the stream.
 
     Records are cleaned on arrival; the state store holds the winning row per posting, and each
     batch's changed rows land in a change log. A restart resumes from the checkpoint.
@@ -38,7 +39,7 @@ def jobs_upsert_stream(spark: SparkSession, source_dir: str, max_files_per_trigg
         log.write(batch.select(*JOBS_COLUMNS), batch_id)
 
     run_available(latest.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/checkpoint")
-    return log.current(spark, ["job_url"]).select(*JOBS_COLUMNS)
+    return load_table(log.current(spark, ["job_url"]).select(*JOBS_COLUMNS), "jobs")
 
 
 _FLAGS = [FLAG_OF[s] for s in FIVE_TOOLS]

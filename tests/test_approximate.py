@@ -42,7 +42,12 @@ def test_top_tokens_bounds(spark, data_root):
     n = j.count()
     exact = {r.skill: r.postings for r in reports.skill_token_counts(j).collect()}
     got = {r.skill: r.approx_postings for r in reports.top_skill_tokens(j).collect()}
-    assert len(got) <= 50
     assert all(abs(got[s] - exact[s]) <= 0.005 * n for s in got)
     assert all(s in got for s, c in exact.items() if c > 0.02 * n)
     assert all(exact[s] >= 0.01 * n for s in got)
+
+
+def test_every_frequent_token_is_reported(spark):
+    skills = [f"skill{i}" for i in range(80)]
+    rows = spark.createDataFrame([(skills,), (skills[:70],)], "skill_list array<string>")
+    assert {r.skill for r in reports.top_skill_tokens(rows).collect()} == set(skills)
