@@ -54,13 +54,14 @@ class PageStore:
     def take_in(self, detail_pages: DataFrame, days_at_once: int = 60) -> int:
         """Takes in every day after the last finished one; returns the number of days.
 
-        A day is a UTC date of `stored_at`. After a long pause, up to `days_at_once` days are read together and
+        A day is a UTC date of `stored_at`; today is not over yet and stays for later. After a long pause, up to `days_at_once` days are read together and
         finished together.
         """
         last = self.log().agg(F.max("intake_date")).first()[0]
         zone = self.spark.conf.get("spark.sql.session.timeZone")
         day = F.to_date(F.to_utc_timestamp("stored_at", zone))
-        waiting = detail_pages if last is None else detail_pages.filter(F.col("stored_at") >= _start_of(last + dt.timedelta(days=1)))
+        over = detail_pages.filter(F.col("stored_at") < _start_of(dt.datetime.now(dt.timezone.utc).date()))
+        waiting = over if last is None else over.filter(F.col("stored_at") >= _start_of(last + dt.timedelta(days=1)))
         days = sorted(r.day for r in waiting.select(day.alias("day")).filter("day is not null").distinct().collect())
         for at in range(0, len(days), days_at_once):
             chosen = days[at : at + days_at_once]

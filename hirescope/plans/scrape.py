@@ -71,11 +71,15 @@ def refetch_queue(spark, source_dir, path: str | None = None):
     return csv.read_stage(spark, target, queue.schema)
 
 
+def jobs_of(details: DataFrame) -> DataFrame:
+    """Cleaned jobs from job details, one row per run and URL."""
+    records = details.select("job_url", "run_id", F.col("fetched_at").alias("scraped_at"), *DETAIL_TEXT_COLUMNS)
+    return clean_postings(records).select(*JOBS_COLUMNS)
+
+
 def pages_to_jobs(spark, source_dir):
     """The whole scrape chain: listing and detail pages to cleaned jobs, one row per run and URL."""
-    records = job_details(spark, source_dir).select(
-        "job_url", "run_id", F.col("fetched_at").alias("scraped_at"), *DETAIL_TEXT_COLUMNS)
-    return clean_postings(records).select(*JOBS_COLUMNS)
+    return jobs_of(job_details(spark, source_dir))
 
 
 def detail_field_sources(spark, source_dir):
