@@ -115,15 +115,20 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def fit(labelled: DataFrame, per_language: int = 300) -> Model:
     """Learns from `text` and `lang`. Rows where either is null are skipped.
 
-    Document frequencies cover every row. The weights use at most `per_language` rows of each language,
+    Document frequencies cover every row. The weights use at most `per_language` different texts of each language,
     chosen by a hash of the text, which bounds what the session's process holds. Without rows the model
     knows no language.
     """
     rows = labelled.select("text", "lang").dropna()
     frequencies = in_python(rows.select("text"), _document_frequencies, "feature long, texts long")
     known = {r.feature: r.texts for r in frequencies.groupBy("feature").agg(F.sum("texts").alias("texts")).collect()}
-    chosen = (rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
-              .filter(F.col("n") <= per_language).orderBy(F.xxhash64("text"), "lang").select("text", "lang").collect())
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    # The hashes alone find each language's limit, so texts that are not chosen stay where they are.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    limits = (hashed.select("lang", "hash").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
+              .groupBy(F.col("lang").alias("of")).agg(F.max("hash").alias("limit")))  # one row per language
+    chosen = (hashed.join(F.broadcast(limits), (F.col("lang") == F.col("of")) & (F.col("hash") <= F.col("limit")))
+              .groupBy("hash", "lang").agg(F.min("text").alias("text")).orderBy("hash", "lang").select("text", "lang").collect())
     df = np.array([known.get(i, 0) for i in range(FEATURES + 1)], float)
     idf = np.log((1 + df[-1]) / (1 + df[:-1])) + 1
     languages = sorted({r.lang for r in chosen})

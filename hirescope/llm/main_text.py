@@ -241,9 +241,11 @@ def gradients(model: Labeller, b: Batch, labels: np.ndarray) -> list[np.ndarray]
 def _with_surroundings(blocks: list, sentences: list[str], r: random.Random) -> tuple[list, list[int]]:
     """A page for training: its blocks, at times in other containers, and made-up surroundings between them."""
     labels = [landmark_label(path) for path, _ in blocks]
-    if r.random() < 0.5:  # the article in a container of another kind
-        shell = r.choice([("main", "in-article"), ("main",), ("div", "." + r.choice(MAIN_NAMES)), ("div", "." + r.choice(MAIN_NAMES), "section"), ("article", "in-section")])
-        blocks = [(shell + tuple(n for n in path if n not in ("article", "main")), text) if label else (path, text) for (path, text), label in zip(blocks, labels)]
+    if r.random() < 0.7:  # the article in a container of another kind, or in none
+        named = ("div", "." + r.choice(MAIN_NAMES))
+        shell = r.choice([("main", "in-article"), ("main",), ("article", "in-section"), named, (*named, "section"), ("div",), ("table", "tr", "td"), ()])
+        inside = lambda path: tuple(n if shell[:1] in (("main",), ("article",)) else n.removeprefix("in-") for n in path if n not in ("article", "main", "in-article"))
+        blocks = [(shell + inside(path), text) if label else (path, text) for (path, text), label in zip(blocks, labels)]
     for _ in range(r.randint(2, 6)):
         at = r.randint(0, len(blocks))
         near = blocks[min(at, len(blocks) - 1)][0][:-1] if blocks and r.random() < 0.6 else ()
@@ -256,11 +258,14 @@ def _with_surroundings(blocks: list, sentences: list[str], r: random.Random) ->
 
 
 def fit(pages: DataFrame, sample: int = 300, epochs: int = 10) -> Labeller:
-    """Trains a labeller on `sample` pages chosen by a hash of their html. That bounds the fit alone."""
-    chosen = pages.filter("html is not null").select("html").orderBy(F.xxhash64("html"), "html").limit(sample).collect()
+    """Trains a labeller on `sample` different pages chosen by a hash of their html. That bounds the fit alone."""
+    hashed = pages.filter("html is not null").select(F.xxhash64("html").alias("hash"), "html")
+    # The hashes alone find the limit, so no task sends pages that are not chosen.
+    limit = max((row.hash for row in hashed.select("hash").distinct().orderBy("hash").limit(sample).collect()), default=0)
+    chosen = hashed.filter(F.col("hash") <= limit).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").collect()
     r, model = random.Random(0), Labeller.start()
-    known = [blocks[:60] for blocks in (text_blocks(row.html) for row in chosen) if blocks]
-    sentences = [text[:200] for blocks in known for _, text in blocks]
+    known = [blocks for blocks in (text_blocks(row.html) for row in chosen) if blocks]
+    sentences = [text for blocks in known for _, text in blocks]
     moments = [[np.zeros_like(a), np.zeros_like(a)] for a in model.arrays()]
     turn = 0
     for _ in range(epochs if known else 0):

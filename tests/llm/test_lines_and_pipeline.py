@@ -53,17 +53,21 @@ def test_every_stage_takes_effect(spark):
     texts = [" ".join(r.choices(words, k=60)) for _ in range(40)]
     rows = [(i, t, "en", f"s{i % 3}", len(t)) for i, t in enumerate(texts)]
     rows += [(100, texts[0].replace(" ", "\n"), "en", "s0", 1), (101, texts[1] + " more", "en", "s1", 1), (102, "12 34", "en", "s2", 1),
-             (103, None, None, None, None), (None, "no id here but words", None, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+             (103, None, None, None, None), (None, "no id here but words", None, None, None),
+             (104, " ".join(r.choices(words, k=50_000)), "en", "s2", 1)]
+    # Other columns may have any name, also one that a stage uses itself.
+    clashing = ["language", "leaving", "row", "component_id", "keep_id", "size", "hash"]
+    docs = spark.createDataFrame([(*row, *range(len(clashing))) for row in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} int" for c in clashing))
     ids, columns = [], docs.columns
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.staged(stage(spark, docs, ""), "test")
         assert docs.columns == columns
         ids.append({row.doc_id for row in docs.collect()})
-    assert ids[0] == {*range(40), 100, 101, None}
+    assert ids[0] == {*range(40), 100, 101, 104, None}
     assert ids[1] == ids[0] - {100} and ids[2] == ids[1] - {101} and ids[3] <= ids[2]
     packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
-    assert len(packed) == docs.count() > 30
+    assert len({(row.doc_id, row.sequence_id, row.offset) for row in packed}) == len(packed) >= docs.count() > 30
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, spark.createDataFrame([], docs.schema), "").count() == 0
 

@@ -57,3 +57,10 @@ def test_articles_of_the_given_pages_and_of_another_layout(spark, data_root):
     assert got[1] == "Headline First words. Last words."
     assert got[2] == got[None] == got[4] == "" and len(got[5]) == 11 * 20_000 - 1
     assert main_text.extract(odd.limit(0)).count() == 0
+    # The same made-up article in containers that do not say what they hold.
+    paragraphs = [f"Paragraph number {i} of the story has some words." for i in range(6)]
+    story = "<h1>Headline</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs)
+    page = '<body><nav><a>Home</a></nav>{}<div class="sidebar"><p>More to read</p></div><footer><p>(c)</p></footer></body>'
+    shells = ["{}", "<div>{}</div>", '<div id="content">{}</div>', "<table><tr><td>{}</td></tr></table>"]
+    bare = spark.createDataFrame([(i, "u", page.format(shell.format(story))) for i, shell in enumerate(shells)], "page_id long, url string, html string")
+    assert {r.text for r in main_text.extract(bare, model).collect()} == {" ".join(["Headline", *paragraphs])}
