@@ -17,8 +17,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language_id.fit(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    known = language_id.identify(docs, model)
-    return known.filter(F.col("language.lang") != language_id.UNDETERMINED).select(*docs.columns)
+    known = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), model)
+    return known.filter(F.col("language.lang") != language_id.UNDETERMINED).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +29,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates, and every document without an id."""
     found = near_duplicates.near_duplicates(docs)
-    leaving = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("leaving")).distinct()
-    return docs.join(leaving, F.col("doc_id") == F.col("leaving"), "left_anti")
+    leaving = found.filter("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(leaving, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
