@@ -18,8 +18,9 @@ from tokenizers import Tokenizer
 # White space other than these two may join its neighbours into one token, so such texts are encoded whole.
 _OTHER_SPACE = re.compile(r"[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-# Distinct pieces whose ids a worker remembers (about 200 bytes each).
-REMEMBERED = 800_000
+# Distinct pieces whose ids a worker remembers (about 200 bytes each); two thirds of it where white space is dropped,
+# as words then come in fewer forms.
+REMEMBERED = 1_200_000
 # Texts that are encoded together.
 TEXTS = 128
 
@@ -41,7 +42,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[str, bytes] = {}
         spaced, bare, empty = self._encode(["\n a", "a", " "])
-        self.pieces = str.split if spaced == bare and not empty else _PIECE.findall
+        drops_space = spaced == bare and not empty
+        self.pieces, self.share = (str.split, 2 / 3) if drops_space else (_PIECE.findall, 1)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -53,7 +55,7 @@ class Encoder:
         pieces = [self.pieces(text) if text and i not in ids else [] for i, text in enumerate(texts)]
         new = list(set(chain.from_iterable(pieces)).difference(self.known))
         known = self.known
-        if len(known) + len(new) > REMEMBERED:  # the frequent pieces are known by now; new ones serve once
+        if len(known) + len(new) > REMEMBERED * self.share:  # the frequent pieces are known by now; new ones serve once
             known = ChainMap({}, known)
         known.update(zip(new, self._encode(new)))
         return [np.frombuffer(ids[i] if i in ids else b"".join(map(known.__getitem__, own)), "<u4") for i, own in enumerate(pieces)]
