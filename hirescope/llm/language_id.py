@@ -125,7 +125,8 @@ def fit(labelled: DataFrame, per_language: int = 300) -> Model:
     hashed = rows.withColumn("hash", F.xxhash64("text"))
     # The hashes alone find each language's limit, so texts that are not chosen stay where they are.
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    limits = (hashed.select("lang", "hash").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
+    # Dealt by hash too, so that each task passes on only the first few of a language.
+    limits = (hashed.select("lang", "hash").repartition("lang", "hash").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
               .groupBy(F.col("lang").alias("of")).agg(F.max("hash").alias("limit")))  # one row per language
     chosen = (hashed.join(F.broadcast(limits), (F.col("lang") == F.col("of")) & (F.col("hash") <= F.col("limit")))
               .groupBy("hash", "lang").agg(F.min("text").alias("text")).orderBy("hash", "lang").select("text", "lang").collect())
