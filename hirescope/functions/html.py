@@ -10,6 +10,8 @@ expression applied afterwards.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -27,18 +29,23 @@ BLOCK = frozenset(
 NOT_RENDERED = frozenset("head script style noscript template title meta link iframe svg".split())
 _DISPLAY_NONE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f\v\u200b]+")
-_END_OF_BLOCK = object()
+# Elements that break the rendered line at their start and end.
+BREAKS = BLOCK | {"td", "th", "br"}
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "index")
+    """An element: where its subtree lies among the page's elements, rendered pieces and characters."""
 
-    def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
+    __slots__ = ("tag", "attrs", "parent", "first_text", "index", "last", "pieces", "chars")
+
+    def __init__(self, tag: str, attrs: dict, parent: "Node | None", index: int, piece: int, char: int):
         self.tag = tag
         self.attrs = attrs
-        self.children: list = []
         self.parent = parent
-        self.index = 0
+        self.first_text = ""  # the first direct text, which an XPath text() test sees
+        self.index = self.last = index
+        self.pieces = (piece, piece)
+        self.chars = (char, char)
 
     @property
     def classes(self) -> list[str]:
@@ -47,187 +54,146 @@ class Node:
     def attr(self, name: str) -> str:
         return self.attrs.get(name) or ""
 
+    def hidden(self) -> bool:
+        if self.tag in NOT_RENDERED:
+            return True
+        attrs = self.attrs
+        return bool(attrs) and ("hidden" in attrs or "hidden" in self.classes or bool(_DISPLAY_NONE.search(self.attr("style"))))
+
 
-class _Builder(HTMLParser):
-    def __init__(self):
+class Document(HTMLParser):
+    """A parsed page, laid out while it is read: every element knows its ranges, so no subtree is walked again."""
+
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None)
-        self.stack = [self.root]
-
-    def _close(self, tag: str, boundary=("html", "table", "td", "th", "button")) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            t = self.stack[i].tag
-            if t == tag:
-                del self.stack[i:]
-                return
-            if t in boundary:
+        self.elements: list[Node] = []  # in document order
+        self._pieces: list[str] = []  # rendered text and line breaks, hidden parts included
+        self._raw: list[str] = []
+        self._length = 0
+        self._hidden: list[int] = []  # indexes of elements that are not rendered
+        self._open = [Node("#document", {}, None, -1, 0, 0)]
+        self.feed(html)
+        self.close()
+        self._leave(0)
+        self.characters = "".join(self._raw)
+
+    # ----- reading -----
+
+    def _leave(self, depth: int) -> None:
+        """Closes the open elements from `depth` on, the innermost first."""
+        for node in reversed(self._open[depth:]):
+            if node.tag in BREAKS:
+                self._pieces.append("\n")
+            node.last = len(self.elements) - 1
+            node.pieces = (node.pieces[0], len(self._pieces))
+            node.chars = (node.chars[0], self._length)
+        del self._open[depth:]
+
+    def _close(self, tag: str, boundary=()) -> None:
+        for depth in range(len(self._open) - 1, 0, -1):
+            if self._open[depth].tag == tag:
+                return self._leave(depth)
+            if self._open[depth].tag in boundary:
                 return
 
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P:
-            self._close("p")
+            self._close("p", ("html", "table", "td", "th", "button"))
         if tag == "li":
-            self._close("li", boundary=("ul", "ol", "html"))
-        parent = self.stack[-1]
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, parent)
-        parent.children.append(node)
-        if tag not in VOID:
-            self.stack.append(node)
+            self._close("li", ("ul", "ol", "html"))
+        node = Node(tag, {k: v or "" for k, v in attrs}, self._open[-1], len(self.elements), len(self._pieces), self._length)
+        self.elements.append(node)
+        if node.hidden():
+            self._hidden.append(node.index)
+        if tag in BREAKS:
+            self._pieces.append("\n")
+        self._open.append(node)
+        if tag in VOID:
+            self._leave(len(self._open) - 1)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
+        if tag not in VOID:
+            self._leave(len(self._open) - 1)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        self._close(tag)
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        parent = self._open[-1]
+        parent.first_text = parent.first_text or data
+        self._pieces.append(_SPACES.sub(" ", data))
+        self._raw.append(data)
+        self._length += len(data)
 
-
-class Document:
-    """A parsed page: elements in document order and cached rendered text."""
-
-    def __init__(self, html: str):
-        builder = _Builder()
-        builder.feed(html)
-        builder.close()
-        self.root = builder.root
-        self.elements: list[Node] = []
-        self._text: dict[int, str] = {}
-        stack = [self.root]
-        while stack:
-            node = stack.pop()
-            if node is not self.root:
-                node.index = len(self.elements)
-                self.elements.append(node)
-            stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
-        self._subtree_end: list[int] = [0] * len(self.elements)
-        for node in reversed(self.elements):
-            last = node.index
-            for c in node.children:
-                if isinstance(c, Node):
-                    last = max(last, self._subtree_end[c.index])
-            self._subtree_end[node.index] = last
+    def updatepos(self, i, j):
+        """Line numbers are not needed."""
+        return j
 
     # ----- selection -----
 
-    def select(self, tags=None, class_token=None, class_substrings=None, href_substrings=None,
-               scope: "Node | None" = None) -> list[Node]:
+    def matches(self, tags=None, class_token=None, class_substrings=None, href_substrings=None,
+                scope: "Node | None" = None) -> Iterator[Node]:
         """Elements in document order filtered by tag, whole class token, class-attribute substring
         or href substring; within `scope` (its descendants) if given."""
-        if scope is None:
-            candidates = self.elements
-        else:
-            candidates = self.elements[scope.index + 1:self._subtree_end[scope.index] + 1]
-        out = []
-        for el in candidates:
+        within = self.elements if scope is None else self.elements[scope.index + 1:scope.last + 1]
+        for el in within:
             if tags is not None and el.tag not in tags:
                 continue
-            if class_token is not None and not set(class_token) & set(el.classes):
-                continue
-            if class_substrings is not None and not any(s in el.attr("class") for s in class_substrings):
+            if class_token is not None and set(class_token).isdisjoint(el.classes):
                 continue
+            if class_substrings is not None:
+                classes = el.attrs.get("class")
+                if not classes or not any(s in classes for s in class_substrings):
+                    continue
             if href_substrings is not None and not any(s in el.attr("href") for s in href_substrings):
                 continue
-            out.append(el)
-        return out
+            yield el
 
     def first(self, **kw) -> "Node | None":
-        found = self.select(**kw)
-        return found[0] if found else None
-
-    def following(self, node: Node) -> list[Node]:
-        """Elements after `node` in document order, excluding its descendants."""
-        return self.elements[self._subtree_end[node.index] + 1:]
-
-    @staticmethod
-    def next_sibling(node: Node) -> "Node | None":
-        siblings = node.parent.children if node.parent else []
-        seen = False
-        for c in siblings:
-            if c is node:
-                seen = True
-            elif seen and isinstance(c, Node):
-                return c
+        return next(self.matches(**kw), None)
+
+    def following(self, node: Node, window: int | None = None) -> list[Node]:
+        """Elements after `node` in document order, excluding its descendants; at most `window` of them."""
+        start = node.last + 1
+        return self.elements[start:None if window is None else start + window]
+
+    def labelled(self, label: str) -> "Node | None":
+        """The first next sibling of an element whose first text contains `label`."""
+        for el in self.elements:
+            if label in el.first_text:
+                for sibling in self.following(el, 1):
+                    if sibling.parent is el.parent:
+                        return sibling
         return None
 
-    @staticmethod
-    def first_text(node: Node) -> str:
-        """The element's first direct text node (what an XPath text() test sees)."""
-        for c in node.children:
-            if isinstance(c, str):
-                return c
-        return ""
-
-    def labelled(self, label: str) -> list[Node]:
-        """Next sibling elements of the elements whose first text node contains `label`."""
-        out = []
+    def mentioning(self, word: str) -> Iterator[Node]:
+        """Elements whose text contains `word` (lower-case letters) in any case, found in one pass over the page."""
+        places = [m.start() for m in re.finditer(re.escape(word), self.characters, re.I | re.A)]
         for el in self.elements:
-            if label in self.first_text(el):
-                sib = self.next_sibling(el)
-                if sib is not None:
-                    out.append(sib)
-        return out
+            start, end = el.chars
+            at = bisect_left(places, start)
+            if at < len(places) and places[at] + len(word) <= end:
+                yield el
 
     # ----- text -----
 
     def content(self, node: Node) -> str:
         """All descendant text, entities decoded (an element's text content)."""
-        parts = []
-        stack = [node]
-        while stack:
-            n = stack.pop()
-            if isinstance(n, str):
-                parts.append(n)
-            else:
-                stack.extend(reversed(n.children))
-        return "".join(parts)
-
-    def string_value(self, node: Node) -> str:
-        return self.content(node)
-
-    @staticmethod
-    def hidden(node: Node) -> bool:
-        if node.tag in NOT_RENDERED or "hidden" in node.attrs:
-            return True
-        if "hidden" in node.classes:
-            return True
-        return bool(_DISPLAY_NONE.search(node.attr("style")))
+        return self.characters[slice(*node.chars)]
 
     def text(self, node: Node) -> str:
         """Rendered text: hidden parts skipped, a line per block, white space collapsed."""
-        cached = self._text.get(node.index)
-        if cached is not None:
-            return cached
-        out: list[str] = []
-        stack: list = [node]
-        while stack:
-            n = stack.pop()
-            if n is _END_OF_BLOCK:
-                out.append("\n")
-                continue
-            if isinstance(n, str):
-                out.append(_SPACES.sub(" ", n))
-                continue
-            if self.hidden(n):
-                continue
-            if n.tag == "br":
-                out.append("\n")
-                continue
-            block = n.tag in BLOCK or n.tag in ("td", "th")
-            if block:
-                out.append("\n")
-                stack.append(_END_OF_BLOCK)
-            stack.extend(reversed(n.children))
-        lines = [" ".join(part.replace("\xa0", " ").split(" ")).strip(" ") for part in "".join(out).split("\n")]
-        result = "\n".join(ln for ln in lines if ln)
-        self._text[node.index] = result
-        return result
+        at, end = node.pieces
+        shown: list[str] = []
+        for index in self._hidden[bisect_left(self._hidden, node.index):bisect_right(self._hidden, node.last)]:
+            start, stop = self.elements[index].pieces
+            if start >= at:
+                shown += self._pieces[at:start]
+                at = stop
+        shown += self._pieces[at:end]
+        lines = (line.strip(" ") for line in "".join(shown).replace("\xa0", " ").split("\n"))
+        return "\n".join(line for line in lines if line)
 
     def body(self) -> "Node | None":
         return self.first(tags=("body",)) or self.first(tags=("html",))
@@ -266,16 +232,17 @@ def listing_cards(html: str | None, page_url: str | None, card_classes=("cust-jo
         return None
     doc = parse(html)
     cards = []
-    for card in doc.select(tags=("div",), class_token=card_classes):
+    for card in doc.matches(tags=("div",), class_token=card_classes):
         row = {"promoted": "srp-job-promotion" in card.classes}
         for name, tags, cls in CARD_FIELDS:
             el = doc.first(tags=tags, class_token=(cls,), scope=card)
             row[name] = _strip_or_none(doc.content(el)) if el is not None else None
         href = None
-        for anchor in doc.select(tags=("a",), class_token=("title",), scope=card)[:1]:
-            href = _strip_or_none(anchor.attrs.get("href"))
+        title = doc.first(tags=("a",), class_token=("title",), scope=card)
+        if title is not None:
+            href = _strip_or_none(title.attrs.get("href"))
         if href is None:
-            for anchor in doc.select(tags=("a",), href_substrings=("job-listings",), scope=card):
+            for anchor in doc.matches(tags=("a",), href_substrings=("job-listings",), scope=card):
                 href = _strip_or_none(anchor.attrs.get("href"))
                 if href:
                     break
@@ -287,19 +254,29 @@ def listing_cards(html: str | None, page_url: str | None, card_classes=("cust-jo
 def count_cards(html: str | None, card_classes=("cust-job-tuple", "srp-job-promotion")) -> int | None:
     if html is None:
         return None
-    return len(parse(html).select(tags=("div",), class_token=card_classes))
+    return sum(1 for _ in parse(html).matches(tags=("div",), class_token=card_classes))
 
 
 # ----- detail pages ------------------------------------------------------------------------------
 
-def _texts(doc: Document, nodes) -> list[str]:
-    return [doc.text(n) for n in nodes]
-
-
 def _lines(text: str) -> list[str]:
     return [p.strip() for p in text.splitlines() if p.strip()]
 
 
+def _heading_and_text(doc: Document) -> dict:
+    body, heading = doc.body(), doc.first(tags=("h1",))
+    return {"title": doc.text(heading).strip() if heading is not None else None,
+            "body_text": doc.text(body) if body is not None else ""}
+
+
+def heading_and_text(html: str) -> dict | None:
+    """Main heading and visible text of a page; None for a page that cannot be parsed."""
+    try:
+        return _heading_and_text(parse(html))
+    except Exception:
+        return None
+
+
 def detail_candidates(html: str | None, following_window: int = 6) -> dict:
     """Everything the detail-page rules need, from one parse of the page.
 
@@ -320,52 +297,39 @@ def detail_candidates(html: str | None, following_window: int = 6) -> dict:
     except Exception as exc:  # a page that cannot be parsed is reported, not fatal
         out["error"] = f"parse error: {type(exc).__name__}"
         return out
-    body = doc.body()
-    out["body_text"] = doc.text(body) if body is not None else ""
-    h1 = doc.first(tags=("h1",))
-    out["title"] = doc.text(h1).strip() if h1 is not None else None
+    out.update(_heading_and_text(doc))
 
-    def first_text(nodes):
-        return doc.text(nodes[0]) if nodes else None
+    def text_of(node):
+        return doc.text(node) if node is not None else None
 
     out["company_cands"] = [
-        first_text(doc.select(tags=("a", "div", "span"), class_token=("comp-name",))),
-        first_text(doc.select(tags=("a",), href_substrings=("/company/", "/cmp/"))),
-        first_text(doc.select(class_substrings=("companyName", "comp-name"))),
-        first_text(doc.labelled("Company:")),
+        text_of(doc.first(tags=("a", "div", "span"), class_token=("comp-name",))),
+        text_of(doc.first(tags=("a",), href_substrings=("/company/", "/cmp/"))),
+        text_of(doc.first(class_substrings=("companyName", "comp-name"))),
+        text_of(doc.labelled("Company:")),
     ]
     out["location_cands"] = [
-        first_text(doc.select(tags=("span", "div"), class_token=("loc", "location"))),
-        first_text(doc.select(class_substrings=("loc", "location"))),
-        first_text(doc.labelled("Location:")),
+        text_of(doc.first(tags=("span", "div"), class_token=("loc", "location"))),
+        text_of(doc.first(class_substrings=("loc", "location"))),
+        text_of(doc.labelled("Location:")),
     ]
     out["experience_cands"] = [
-        first_text(doc.labelled("Experience")),
-        first_text(doc.select(class_substrings=("exp", "experience"))),
+        text_of(doc.labelled("Experience")),
+        text_of(doc.first(class_substrings=("exp", "experience"))),
     ]
 
-    seen: dict[str, None] = {}
-    visited: set[int] = set()
-    for el in doc.elements:
-        if "salary" not in " ".join(doc.string_value(el).split()).lower():
-            continue
-        for node in [el] + doc.following(el)[:following_window]:
-            if node.index in visited:
-                continue
-            visited.add(node.index)
-            for line in _lines(doc.text(node)):
-                seen.setdefault(line, None)
-    out["salary_label_lines"] = list(seen)
+    near = {node.index: node for el in doc.mentioning("salary") for node in [el, *doc.following(el, following_window)]}
+    out["salary_label_lines"] = list(dict.fromkeys(line for node in near.values() for line in _lines(doc.text(node))))
 
     class_lines: dict[str, None] = {}
-    for el in doc.select(class_substrings=("salary", "ctc", "pay")):
+    for el in doc.matches(class_substrings=("salary", "ctc", "pay")):
         for line in _lines(doc.text(el)):
             class_lines.setdefault(line, None)
     out["salary_class_lines"] = list(class_lines)
 
     groups = []
     for el in doc.elements:
-        if "key skills" in doc.first_text(el).lower():
+        if "key skills" in el.first_text.lower():
             anchors = [a for a in doc.following(el) if a.tag == "a"]
             groups.append([doc.text(a).strip() for a in anchors])
     out["skill_anchor_groups"] = groups

@@ -1,6 +1,6 @@
-"""The two page-parsing UDFs: search-result cards and detail-page candidates.
+"""The page-parsing UDFs: search-result cards, detail-page candidates, and a detail page's text alone.
 
-Both are Arrow-batched pandas UDFs marked non-deterministic, so Catalyst evaluates each page once
+They are Arrow-batched pandas UDFs marked non-deterministic, so Catalyst evaluates each page once
 even when later filters read several fields of the result. The helper module is shipped to the
 Python workers by value, so workers need no installed copy of this package.
 """
@@ -22,6 +22,8 @@ DETAIL_PARSE = T.StructType([
     T.StructField("skill_anchor_groups", T.ArrayType(T.ArrayType(T.StringType())), True),
 ])
 
+PAGE_TEXT = T.StructType([T.StructField("title", T.StringType()), T.StructField("body_text", T.StringType())])
+
 
 def _cards(html: pd.Series, url: pd.Series) -> pd.Series:
     return pd.Series([html_helpers.listing_cards(h, u) if isinstance(h, str) else None
@@ -33,5 +35,10 @@ def _details(html: pd.Series) -> pd.Series:
                         columns=[f.name for f in DETAIL_PARSE.fields])
 
 
+def _page_text(html: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([html_helpers.heading_and_text(h) or {} for h in html], columns=PAGE_TEXT.fieldNames())
+
+
 parse_cards = F.pandas_udf(_cards, T.ArrayType(schemas.CARD)).asNondeterministic()
 parse_detail = F.pandas_udf(_details, DETAIL_PARSE).asNondeterministic()
+parse_page_text = F.pandas_udf(_page_text, PAGE_TEXT).asNondeterministic()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirescope import config
 from hirescope.functions.text import contains_any, strip
-from hirescope.functions.udfs import parse_detail
+from hirescope.functions.udfs import parse_detail, parse_page_text
 from hirescope.operators.descriptions import clean_description
 
 FETCH_KEYS = ("fetch_id", "run_id", "job_url", "fetched_at", "stored_at", "status")
@@ -25,6 +25,13 @@ def parsed_details(detail_pages: DataFrame) -> DataFrame:
     return detail_pages.select(*FETCH_KEYS, parse_detail(F.col("html")).alias("p"))
 
 
+def page_texts(detail_pages: DataFrame) -> DataFrame:
+    """Main heading and visible text of every fetch that returned a page; no field candidates are looked for."""
+    arrived = detail_pages.filter(F.col("html").isNotNull())
+    return (arrived.select("fetch_id", "run_id", "job_url", parse_page_text(F.col("html")).alias("page"))
+            .select("fetch_id", "run_id", "job_url", "page.*").filter(F.col("body_text").isNotNull()))
+
+
 def _first_line(c: Column) -> Column:
     return F.get(F.split(c, "\n"), 0)
 

@@ -25,30 +25,28 @@ def salary_text(salary: Column) -> Column:
 
 
 def posting_lifecycle(records: DataFrame) -> DataFrame:
-    sal = salary_text(F.col("salary"))
+    """Per posting: when it was seen, in how many runs and records, and how many salary texts it had."""
+    # Two distinct counts would send every record through the shuffle twice; a posting's few values are a set instead.
+    distinct = lambda c: F.size(F.collect_set(c)).cast("long")
     return records.groupBy("job_url").agg(
         F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"),
-        F.count_distinct("run_id").alias("runs_seen"), F.count(F.lit(1)).alias("records"),
-        F.count_distinct(sal).alias("salary_texts"),
+        distinct(F.col("run_id")).alias("runs_seen"), F.count(F.lit(1)).alias("records"),
+        distinct(salary_text(F.col("salary"))).alias("salary_texts"),
     ).withColumn("salary_changed", F.col("salary_texts") > 1)
 
 
 def run_summary(records: DataFrame) -> DataFrame:
     """Per run: time span, records, distinct postings and postings first seen in that run.
 
-    Both figures come from one (run, posting) pre-aggregate, so the records are read and shuffled
-    once; a large run only meets partial aggregates.
+    The records are read once and reduced to one row per run and posting; a large run only meets partial aggregates.
     """
     pre = records.groupBy("run_id", "job_url").agg(
         F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"), F.count(F.lit(1)).alias("n"))
-    runs = pre.groupBy("run_id").agg(
+    earliest = F.min(F.struct("first", "run_id")).over(Window.partitionBy("job_url"))
+    return pre.withColumn("new", earliest["run_id"].eqNullSafe(F.col("run_id"))).groupBy("run_id").agg(
         F.min("first").alias("started_at"), F.max("last").alias("ended_at"),
-        F.sum("n").cast("long").alias("records"), F.count(F.lit(1)).alias("postings"))
-    first = (pre.groupBy("job_url").agg(F.min(F.struct("first", "run_id")).alias("_first"))
-             .groupBy(F.col("_first.run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("new_postings")))
-    return (runs.join(first, "run_id", "left")
-            .withColumn("new_postings", F.coalesce(F.col("new_postings"), F.lit(0)).cast("long"))
-            .select("run_id", "started_at", "ended_at", "records", "postings", "new_postings"))
+        F.sum("n").cast("long").alias("records"), F.count(F.lit(1)).alias("postings"),
+        F.count_if("new").alias("new_postings"))
 
 
 def salary_changes(records: DataFrame) -> DataFrame:

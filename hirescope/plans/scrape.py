@@ -22,16 +22,13 @@ def _details(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def page_text(spark, source_dir):
     """Visible body text and main heading of every fetch that returned a page."""
-    parsed = D.parsed_details(_details(spark, source_dir)).filter(F.col("p.error").isNull())
-    return parsed.select("fetch_id", "run_id", "job_url", F.col("p.title").alias("title"),
-                         F.col("p.body_text").alias("body_text"))
+    return D.page_texts(_details(spark, source_dir))
 
 
 def page_metadata(spark, source_dir):
     """The six metadata fields of every fetched page, by the fixed patterns over its visible text."""
-    parsed = D.parsed_details(_details(spark, source_dir)).filter(F.col("p.error").isNull())
-    meta = D.page_metadata(F.col("p.body_text"))
-    return parsed.select("fetch_id", "run_id", "job_url", *[v.alias(k) for k, v in meta.items()])
+    meta = D.page_metadata(F.col("body_text"))
+    return D.page_texts(_details(spark, source_dir)).select("fetch_id", "run_id", "job_url", *[v.alias(k) for k, v in meta.items()])
 
 
 def job_details(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,27 +37,44 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class ChangeLog:
-    """Versions of keyed rows, one folder per micro-batch."""
+    """Versions of keyed rows, one folder per micro-batch.
 
-    def __init__(self, path: str, schema: T.StructType):
+    Every `FOLD` batches the newest versions are also written as one table, from which later readers start, so
+    reading costs what the table and the last few batches hold, however long the stream has run.
+    """
+
+    FOLD = 20
+
+    def __init__(self, path: str, schema: T.StructType, keys: list[str]):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keys = keys
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        full = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType(), True)])
+        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        if (batch_id + 1) % self.FOLD == 0:
+            folded = self.current(batch.sparkSession, before=batch_id)
+            folded.write.mode("overwrite").parquet(f"{self.path}-folded/{batch_id}")
+
+    def _last_fold(self, spark: SparkSession, before: int | None) -> int:
+        """Number of the last batch (below `before`) with a complete folded table; -1 if there is none."""
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}-folded/*/_SUCCESS")
+        found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+        batches = [int(status.getPath().getParent().getName()) for status in found]
+        return max((b for b in batches if before is None or b < before), default=-1)
+
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest version of every key; `before` leaves out tables folded at that batch or later."""
         if not path_exists(spark, self.path):
-            return spark.createDataFrame([], full)
-        return spark.read.schema(self.schema).parquet(self.path).select(
-            *self.schema.fieldNames(), F.col("batch").cast("long"))
-
-    def current(self, spark: SparkSession, keys) -> DataFrame:
-        """The newest version of every key."""
-        w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-        versions = self.read(spark)
-        return versions.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch")
+            return spark.createDataFrame([], self.schema)
+        fold, columns = self._last_fold(spark, before), self.schema.fieldNames()
+        batch = F.col("batch").cast("long")
+        versions = spark.read.schema(self.schema).parquet(self.path).filter(batch > fold).select(*columns, batch.alias("batch"))
+        if fold >= 0:
+            folded = spark.read.schema(self.schema).parquet(f"{self.path}-folded/{fold}")
+            versions = versions.union(folded.select(*columns, F.lit(fold).cast("long")))
+        newest = Window.partitionBy(*self.keys).orderBy(F.col("batch").desc())
+        return versions.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") == 1).select(*columns)
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

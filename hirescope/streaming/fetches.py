@@ -27,7 +27,7 @@ def latest_fetch_stream(spark: SparkSession, source_dir: str, max_files_per_trig
     that arrives late still wins when it is the newest. The HTML never enters the state store.
     """
     root = state_dir(spark, "latest_fetch", source_dir)
-    log = ChangeLog(f"{root}/changes", LATEST_FETCH)
+    log = ChangeLog(f"{root}/changes", LATEST_FETCH, ["run_id", "job_url"])
     fetches = stream_of(spark, source_dir, "detail_pages", max_files_per_trigger)
     ok = F.col("html").isNotNull()
     agg = fetches.select("run_id", "job_url", "fetch_id", "fetched_at", "status", ok.alias("ok")).groupBy(
@@ -42,7 +42,7 @@ def latest_fetch_stream(spark: SparkSession, source_dir: str, max_files_per_trig
         log.write(batch, batch_id)
 
     run_available(rows.writeStream.outputMode("update").foreachBatch(save), f"{root}/checkpoint")
-    return log.current(spark, ["run_id", "job_url"]).filter(F.col("fetch_id").isNotNull())
+    return log.current(spark).filter(F.col("fetch_id").isNotNull())
 
 
 def fetch_outcome(html_present, status):
@@ -56,7 +56,7 @@ def hourly_outcomes_stream(spark: SparkSession, source_dir: str, max_files_per_t
     small row per hour and outcome, so it grows with elapsed time, not with the number of fetches.
     """
     root = state_dir(spark, "hourly_outcomes", source_dir)
-    log = ChangeLog(f"{root}/changes", HOURLY)
+    log = ChangeLog(f"{root}/changes", HOURLY, ["hour_start", "outcome"])
     fetches = stream_of(spark, source_dir, "detail_pages", max_files_per_trigger)
     late = F.col("stored_at") > F.col("fetched_at") + F.expr("INTERVAL 1 HOUR")
     counts = fetches.groupBy(F.window("fetched_at", "1 hour").alias("w"),
@@ -68,4 +68,4 @@ def hourly_outcomes_stream(spark: SparkSession, source_dir: str, max_files_per_t
         log.write(batch, batch_id)
 
     run_available(rows.writeStream.outputMode("update").foreachBatch(save), f"{root}/checkpoint")
-    return log.current(spark, ["hour_start", "outcome"])
+    return log.current(spark)

@@ -7,15 +7,13 @@ whatever the arrival order: late records of older runs lose, exact repeats chang
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hirescope.config import FLAG_OF
 from hirescope.operators.cleaning import clean_postings
-from hirescope.operators.reports import FIVE_TOOLS
+from hirescope.operators.reports import FIVE_TOOLS, skill_demand_ranked
 from hirescope.schemas import DETAIL_TEXT_COLUMNS, JOBS, JOBS_COLUMNS
 from hirescope.sources.warehouse import load_table
 from hirescope.streaming.changelog import ChangeLog, run_available, state_dir, stream_of
@@ -28,7 +26,7 @@ def jobs_upsert_stream(spark: SparkSession, source_dir: str, max_files_per_trigg
     batch's changed rows land in a change log. A restart resumes from the checkpoint.
     """
     root = state_dir(spark, "jobs_upsert", source_dir)
-    log = ChangeLog(f"{root}/changes", JOBS)
+    log = ChangeLog(f"{root}/changes", JOBS, ["job_url"])
     records = stream_of(spark, source_dir, "posting_records", max_files_per_trigger)
     cleaned = clean_postings(records.select("job_url", "run_id", "scraped_at", *DETAIL_TEXT_COLUMNS))
     order = ["scraped_at", "run_id"]
@@ -39,62 +37,23 @@ def jobs_upsert_stream(spark: SparkSession, source_dir: str, max_files_per_trigg
         log.write(batch.select(*JOBS_COLUMNS), batch_id)
 
     run_available(latest.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/checkpoint")
-    return load_table(log.current(spark, ["job_url"]).select(*JOBS_COLUMNS), "jobs")
+    return load_table(log.current(spark).select(*JOBS_COLUMNS), "jobs")
 
 
-_FLAGS = [FLAG_OF[s] for s in FIVE_TOOLS]
-_STATE = T.StructType([T.StructField("scraped_at", T.TimestampType()), T.StructField("run_id", T.LongType()),
-                       *[T.StructField(f, T.IntegerType()) for f in _FLAGS]])
-_DELTA = T.StructType([T.StructField("job_url", T.StringType()),
-                       *[T.StructField(f, T.LongType()) for f in _FLAGS]])
-
-
-def _fold_posting(key, batches, state):
-    """Per posting: keep its winning record's flags; emit how its counts changed."""
-    old = state.get if state.exists else None
-    best = None
-    for pdf in batches:
-        top = pdf.sort_values(["scraped_at", "run_id"]).iloc[-1]
-        cand = (top["scraped_at"], int(top["run_id"]))
-        if best is None or cand > best[0]:
-            best = (cand, [int(top[f]) for f in _FLAGS])
-    if best is None:
-        return
-    if old is not None and (pd.Timestamp(old[0]), int(old[1])) >= (pd.Timestamp(best[0][0]), best[0][1]):
-        return
-    before = list(old[2:]) if old is not None else [0] * len(_FLAGS)
-    state.update((best[0][0], best[0][1], *best[1]))
-    yield pd.DataFrame([[key[0], *[n - o for n, o in zip(best[1], before)]]], columns=_DELTA.fieldNames())
+POSTING_TOOLS = T.StructType([JOBS["job_url"], *[JOBS[FLAG_OF[s]] for s in FIVE_TOOLS]])
 
 
 def skill_demand_live(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live demand for the five core tools over the current jobs, updated per micro-batch.
+    """Live demand for the five core tools over the current jobs.
 
-    State per posting holds its winning record's flags; a batch emits only the changes of
-    postings whose record was replaced, and totals are the previous totals plus those changes.
+    The state store holds each posting's winning record, reduced to its tool flags. A batch writes only the
+    postings that it changed; their new flags replace the old ones, so a dropped skill stops counting.
     """
-    root = state_dir(spark, "skill_demand", source_dir)
-    totals_log = ChangeLog(f"{root}/totals", T.StructType([T.StructField("skill", T.StringType()),
-                                                           T.StructField("demand", T.LongType())]))
+    root = state_dir(spark, "posting_tools", source_dir)
+    log = ChangeLog(f"{root}/changes", POSTING_TOOLS, ["job_url"])
     records = stream_of(spark, source_dir, "posting_records", max_files_per_trigger)
-    flags = clean_postings(records.select("job_url", "run_id", "scraped_at", *DETAIL_TEXT_COLUMNS)).select(
-        "job_url", "scraped_at", "run_id", *_FLAGS)
-    deltas = flags.groupBy("job_url").applyInPandasWithState(
-        _fold_posting, _DELTA, _STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        change = batch.agg(*[F.coalesce(F.sum(f), F.lit(0)).alias(f) for f in _FLAGS])
-        change = change.select(F.inline(F.array(*[F.struct(F.lit(s).alias("skill"), F.col(FLAG_OF[s]).alias("d"))
-                                                   for s in FIVE_TOOLS])))
-        previous = totals_log.read(spark).filter(F.col("batch") < batch_id)
-        w_prev = previous.groupBy("skill").agg(F.max_by("demand", "batch").alias("demand"))
-        new = (change.join(w_prev, "skill", "left")
-               .select("skill", (F.coalesce(F.col("demand"), F.lit(0)) + F.col("d")).cast("long").alias("demand")))
-        totals_log.write(new, batch_id)
-
-    run_available(deltas.writeStream.outputMode("append").foreachBatch(add), f"{root}/checkpoint")
-    current = totals_log.current(spark, ["skill"])
-    skills = spark.createDataFrame([(s,) for s in FIVE_TOOLS], "skill string")
-    return (skills.join(current, "skill", "left")
-            .select("skill", F.coalesce(F.col("demand"), F.lit(0)).cast("long").alias("demand"))
-            .orderBy(F.col("demand").desc(), F.col("skill").asc()))
+    cleaned = clean_postings(records.select("job_url", "run_id", "scraped_at", *DETAIL_TEXT_COLUMNS))
+    winner = F.max(F.struct("scraped_at", "run_id", *POSTING_TOOLS.fieldNames()[1:]))
+    latest = cleaned.groupBy("job_url").agg(winner.alias("r")).select("job_url", "r.*")
+    run_available(latest.writeStream.outputMode("update").foreachBatch(log.write), f"{root}/checkpoint")
+    return skill_demand_ranked(log.current(spark))

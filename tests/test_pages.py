@@ -108,3 +108,11 @@ def test_field_sources_cover_every_record(spark, data_root):
     n = scrape.job_details(spark, sf).count()
     per_field = {r.field: r.total for r in sources.groupBy("field").agg(F.sum("postings").alias("total")).collect()}
     assert per_field and all(v == n for v in per_field.values())
+
+
+def test_page_text_needs_no_candidates_and_nested_pages_stay_cheap():
+    page = "<body><h1>Data Analyst</h1>" + "<div>" * 3000 + "Salary: 5-7 Lacs<p hidden>no</p>" + "</div>" * 3000 + "<p>End</p></body>"
+    assert html.heading_and_text(page) == {"title": "Data Analyst", "body_text": "Data Analyst\nSalary: 5-7 Lacs\nEnd"}
+    found = html.detail_candidates(page)
+    assert found["body_text"] == html.heading_and_text(page)["body_text"]
+    assert found["salary_label_lines"] == ["Data Analyst", "Salary: 5-7 Lacs", "End"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.compute as pc
@@ -14,6 +15,7 @@ from hirescope.operators import reports
 from hirescope.operators.cleaning import build_jobs
 from hirescope.session import table
 from hirescope.streaming import fetches, jobs, listings
+from hirescope.streaming.changelog import ChangeLog
 from conftest import assert_same_rows
 
 
@@ -53,15 +55,30 @@ def test_jobs_upsert_stream_with_restart(spark, sf):
     assert got.exceptAll(expected).count() == 0
 
 
-def test_skill_demand_stream_matches_batch(spark, sf):
-    folder, chunks = split_source(sf, "posting_records", 3, "scraped_at")
+def test_skill_demand_stream_matches_batch_after_a_restart(spark, sf, monkeypatch):
+    monkeypatch.setattr(ChangeLog, "FOLD", 2)
+    folder, chunks = split_source(sf, "posting_records", 4, "scraped_at")
     for i, c in enumerate(chunks):
         write_part(folder, "posting_records", i, c)
+        if i == 1:
+            jobs.skill_demand_live(spark, folder, max_files_per_trigger=1)
     got = [tuple(r) for r in jobs.skill_demand_live(spark, folder, max_files_per_trigger=1).collect()]
     want = [tuple(r) for r in reports.skill_demand_ranked(build_jobs(table(spark, sf, "posting_records"))).collect()]
     assert got == want
 
 
+def test_change_log_reads_the_last_folded_table_and_later_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ChangeLog, "FOLD", 3)
+    batches = [[(1, "a"), (2, "a")], [(1, "b")], [(3, "c")], [(2, "d")], []]
+    log = ChangeLog(f"{tmp_path}/log", spark.createDataFrame([], "k int, v string").schema, ["k"])
+    assert log.current(spark).count() == 0
+    for number, rows in enumerate(batches):
+        log.write(spark.createDataFrame(rows, log.schema), number)
+    log.write(spark.createDataFrame([(3, "again")], log.schema), 2)  # a batch repeated after a stop
+    shutil.rmtree(tmp_path / "log/batch=0")  # folded by now
+    assert sorted(map(tuple, log.current(spark).collect())) == [(1, "b"), (2, "d"), (3, "again")]
+
+
 def test_fetch_streams_match_batch(spark, sf):
     folder, chunks = split_source(sf, "detail_pages", 3, "stored_at")
     for i, c in enumerate(chunks):
