@@ -1,16 +1,20 @@
 """Near-equal lines across documents by a segment-partition edit join.
 
-A line is dropped when an earlier line equals it or, from `MIN_CHARS` characters on, differs from it by one edit.
+A line is dropped when an earlier line equals it or, from `MIN_CHARS` characters on, when an earlier line that stays
+differs from it by one edit. So every dropped line still has its like somewhere.
 One edit leaves all but one of a line's `SEGMENTS` segments as they are, so two such lines share a key made of the
 other segments. The segments are laid out for a given length, so each line looks for partners of its own length and
 of one character less.
 Lines that share a key are verified with Spark's banded edit distance. Where more lines share a key than they
 have characters (lines made from one template), comparing them in pairs would cost more than listing what each
 becomes without one character of the segment left out, so these lists decide there: no pairs are formed.
+Either way the result is a table of meetings, each a few lines that differ by one edit; rounds over it settle who stays.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +34,9 @@ def _document() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines that are not blank, trimmed: `place` orders them by document (null ids last) and line number."""
+    """Lines with a letter or digit, trimmed: `place` orders them by document (null ids last) and line number."""
     return (docs.select("doc_id", _document().alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\x0c"))).filter("line <> ''")
+            .withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\x0c"))).filter(F.col("line").rlike(r"[\p{L}\p{N}]"))
             .select("line", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "document", "at").alias("place")))
 
 
@@ -59,18 +63,22 @@ def _picked(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
-def _near_in_pairs(members: DataFrame) -> DataFrame:
-    """Lines with an earlier partner of the same key, found by comparing all lines of a key."""
+def _meetings_in_pairs(members: DataFrame) -> DataFrame:
+    """Meetings of two lines, found by comparing all lines of a key."""
     earlier = members.select(F.col("key").alias("k"), F.col("line").alias("other"), F.col("first").alias("before"))
-    return (members.join(earlier, (F.col("key") == F.col("k")) & (F.col("before") < F.col("first")) & (F.col("line") != F.col("other")))
-            .filter(F.levenshtein("line", "other", MAX_EDITS) >= 0).select(*_digest("line")))
+    pairs = (members.join(earlier, (F.col("key") == F.col("k")) & (F.col("before") < F.col("first")) & (F.col("line") != F.col("other")))
+             .filter(F.levenshtein("line", "other", MAX_EDITS) >= 0))
+    both = F.array(F.struct(*_digest("line"), F.col("first").alias("first")), F.struct(*_digest("other"), F.col("before").alias("first")))
+    return pairs.select(F.xxhash64("line", "other").alias("v"), F.xxhash64("other", "line").alias("w"),
+                        F.lit(None).cast("boolean").alias("longer"), F.inline(both))
 
 
-def _near_by_deletion(members: DataFrame) -> DataFrame:
-    """Lines with an earlier partner of the same key, found by what is left of the segment without one character.
+def _meetings_by_deletion(members: DataFrame) -> DataFrame:
+    """Meetings of lines of the same key, found by what is left of the segment without one character.
 
     Lines of one length that agree without the character at one place differ in that character alone. A line
-    that without some character equals a shorter one differs from it by that character alone.
+    that without some character equals a shorter one differs from it by that character alone: there `longer` tells
+    the two sides apart.
     """
     segment = F.col("segment")
     def left(kind: str, longer: Column, place: Column, text: Column) -> Column:
@@ -88,15 +96,32 @@ def _near_by_deletion(members: DataFrame) -> DataFrame:
     listed = members.withColumn("segment", inside).select(
         *_digest("line"), "first", F.inline(F.when(F.col("shorter") == 0, equal_length).otherwise(one_more)))
     group = Window.partitionBy("v", "w")
-    first_of = lambda longer: F.min(F.when(F.col("longer") == longer, F.col("first"))).over(group)
-    rival = (F.when(F.col("longer").isNull(), F.min("first").over(group)).when(F.col("longer"), first_of(False)).otherwise(first_of(True)))
-    return listed.withColumn("rival", rival).filter(F.col("rival") < F.col("first")).select("x", "y")
+    met = F.when(F.col("longer").isNull(), F.min("first").over(group) < F.max("first").over(group)).otherwise(
+        F.min("longer").over(group) < F.max("longer").over(group))
+    return listed.withColumn("met", met).filter("met").select("v", "w", "longer", "x", "y", "first")
+
+
+def _round(meetings: DataFrame) -> DataFrame:
+    """Settles `stays` (null: open) of each line that meets an earlier line that stays, or no earlier open one."""
+    group, line, longer = Window.partitionBy("v", "w"), Window.partitionBy("x", "y"), F.col("longer")
+
+    def meets_earlier(state: Column) -> Column:
+        def first_of(side: Column) -> Column:
+            return F.min(F.when(state & side, F.col("first"))).over(group)
+
+        partner = F.when(longer.isNull(), first_of(F.lit(True))).when(longer, first_of(~longer)).otherwise(first_of(longer))
+        return F.coalesce(partner < F.col("first"), F.lit(False))
+
+    seen = meetings.withColumn("beaten", meets_earlier(F.col("stays").isNotNull())).withColumn("waits", meets_earlier(F.col("stays").isNull()))
+    verdict = F.when(F.bool_or("beaten").over(line), False).when(~F.bool_or("waits").over(line), True)
+    return seen.withColumn("stays", F.coalesce("stays", verdict)).drop("beaten", "waits")
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """Digests (x, y) of the distinct lines that differ by one edit from a line whose first place is earlier.
+    """Digests (x, y) of the distinct lines that differ by one edit from a line that stays and has an earlier first place.
 
-    Both have at least `MIN_CHARS` characters.
+    Both have at least `MIN_CHARS` characters. Lines are settled in rounds, as whether one stays may hang on an
+    earlier one; a chain of lines takes as many rounds as its verdicts hang on each other.
     """
     keyed = lines.filter(F.char_length("line") >= MIN_CHARS).select("line", "place", F.inline(_keys(F.col("line"))))
     ids = keyed.select("key", F.xxhash64("line").alias("id")).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
@@ -106,16 +131,23 @@ def near_lines(lines: DataFrame) -> DataFrame:
     crowded = staged(members.groupBy("key").agg(F.count("*").alias("n"), F.max(F.char_length("line")).alias("chars"))
                      .filter("n > chars").select(F.col("key").alias("crowded")), "crowded-keys")
     crowded, is_crowded = _picked(crowded), F.col("key") == F.col("crowded")
-    return (_near_in_pairs(members.join(crowded, is_crowded, "left_anti"))
-            .union(_near_by_deletion(members.join(crowded, is_crowded, "left_semi"))).distinct())
+    meetings = (_meetings_in_pairs(members.join(crowded, is_crowded, "left_anti"))
+                .unionByName(_meetings_by_deletion(members.join(crowded, is_crowded, "left_semi"))).withColumn("stays", F.lit(None).cast("boolean")))
+    dropped = []
+    while True:
+        meetings = staged(_round(meetings), "meetings")
+        dropped.append(meetings.filter("not stays").select("x", "y"))
+        if meetings.filter("stays is null").isEmpty():
+            return reduce(DataFrame.union, dropped).distinct()
+        meetings = meetings.filter("stays is null or stays")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """One row per row of `docs`: doc_id, n_lines, n_dropped, dropped (line numbers from 0), document.
 
-    Lines of any length are compared, without the white space around them; blank lines stay. The first place of a
-    line stays unless an even earlier line differs by one edit and both have at least `MIN_CHARS` characters; places are ordered by document id, null last, and line number. Null and
-    empty texts have no lines; repeated rows get equal answers; an empty table gives no rows. Only `doc_id` and
+    Lines of any length are compared, without the white space around them; lines without a letter or digit stay. The
+    first place of a line stays unless a line that stays there is even earlier and differs by one edit, and both have at
+    least `MIN_CHARS` characters; places are ordered by document id, null last, and line number. Null and empty texts have no lines; repeated rows get equal answers; an empty table gives no rows. Only `doc_id` and
     `text` are read.
     """
     lines = _lines(docs)

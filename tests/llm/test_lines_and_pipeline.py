@@ -28,13 +28,21 @@ def test_lines_against_all_pairs(spark):
     rows += [(100, None, 1), (101, "", 1), (None, base[0], 1), (102, "y" * 200_000, 1)]
     # More lines of one template than they have characters.
     rows += [(200 + i, f"the meter in the hall shows {''.join(r.choices('12', k=r.randint(5, 7)))} units at noon today", 1) for i in range(150)]
+    # Each line of a chain is one letter away from the one before, so every second one has its like among those that stay.
+    chain = ["the office is closed on bank holidays"[:30] + "a" * i + "b" * (5 - i) for i in range(6)]
+    rows += [(400 + i, f"{line}\n}}\n", 1) for i, line in enumerate(chain)]
     first, expected = {}, {}
     for doc_id, text, _ in sorted(rows, key=lambda x: (x[0] is None, x[0])):
         for at, line in enumerate((text or "").split("\n")):
-            if line.strip():
+            if any(c.isalnum() for c in line):
                 first.setdefault(line.strip(), (doc_id is None, doc_id or 0, at))
     long = [line for line in first if len(line) >= line_dedup.MIN_CHARS]
-    near = {a for a in long for b in long if first[b] < first[a] and distance_at_most_one(a, b)}
+    staying = []
+    for line in sorted(long, key=first.get):
+        if not any(distance_at_most_one(line, other) for other in staying):
+            staying.append(line)
+    near = set(long) - set(staying)
+    assert [line in near for line in chain] == [False, True] * 3
     for doc_id, text, _ in rows:
         lines = [line.strip() for line in (text or "").split("\n")]
         expected[doc_id] = [at for at, line in enumerate(lines) if line in near or line in first and first[line] < (doc_id is None, doc_id or 0, at)]
