@@ -33,7 +33,7 @@ class Capacity:
     tokens: int = 4096
     documents: int = 4096
     attention: int = 4096**2
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
     rule: str = "norm"
 
 
