@@ -108,34 +108,34 @@ def cross_city_duplicates(pages: DataFrame) -> DataFrame:
 
 
 def crawl_yield_by_city(pages: DataFrame) -> DataFrame:
-    """Per run and city: fetches, pages, failed pages, last page, cards and distinct card URLs."""
-    parsed = parsed_pages(pages)
-    fetches = parsed.groupBy("run_id", "city_rank").agg(
-        F.min("city").alias("city"), F.count(F.lit(1)).alias("fetches"),
-        F.count_distinct("page_no").alias("pages"), F.max("page_no").alias("last_page"))
-    latest = latest_fetches(parsed)
-    cards = card_rows(latest, keep=("run_id", "city_rank"))
-    per_latest = latest.groupBy("run_id", "city_rank").agg(
-        F.count_if(F.col("cards").isNull()).alias("failed_pages"),
-        F.coalesce(F.sum("n_cards"), F.lit(0)).cast("long").alias("cards"))
-    urls = cards.groupBy("run_id", "city_rank").agg(F.count_distinct("job_url").alias("distinct_urls"))
-    return (fetches.join(per_latest, ["run_id", "city_rank"]).join(urls, ["run_id", "city_rank"], "left")
-            .select("run_id", "city_rank", "city", "fetches", "pages", "failed_pages", "last_page", "cards",
-                    F.coalesce(F.col("distinct_urls"), F.lit(0)).cast("long").alias("distinct_urls")))
+    """Per run and city: fetches, pages, failed pages, last page, cards and distinct card URLs.
+
+    Each page is parsed once: its latest fetch carries the number of fetches, and becomes one row per card, of
+    which the first stands for the page.
+    """
+    same_page = Window.partitionBy("run_id", "city_rank", "page_no")
+    fetched = (parsed_pages(pages).repartition("run_id", "city_rank")
+               .withColumn("fetches", F.count(F.lit(1)).over(same_page)).withColumn("city", F.min("city").over(same_page)))
+    newest = same_page.orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    latest = fetched.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") == 1)
+    cards = latest.select("run_id", "city_rank", "city", "page_no", "fetches", "n_cards", F.posexplode_outer("cards").alias("at", "card"))
+    is_page = F.coalesce(F.col("at"), F.lit(0)) == 0
+    return cards.groupBy("run_id", "city_rank").agg(
+        F.min("city").alias("city"), F.sum(F.when(is_page, F.col("fetches"))).alias("fetches"),
+        F.count(F.when(is_page, F.col("page_no"))).alias("pages"), F.count_if(F.col("n_cards").isNull()).alias("failed_pages"),
+        F.max("page_no").alias("last_page"), F.count("at").alias("cards"), F.count_distinct("card.job_url").alias("distinct_urls"))
 
 
 def frontier_remaining(pages: DataFrame, specs: DataFrame) -> DataFrame:
     """Result pages a stopped crawl still has to fetch, up to each city's end of results."""
-    parsed = parsed_pages(pages)
     runs = pages.select("run_id", "spec_id").distinct()
     frontier = runs.join(crawl_frontier(specs), "spec_id")
-    done = parsed.filter(F.col("cards").isNotNull()).groupBy("run_id", "city_rank", "page_no").agg(
+    done = parsed_pages(pages).filter(F.col("cards").isNotNull()).groupBy("run_id", "city_rank", "page_no").agg(
         F.min("n_cards").alias("_least_cards"))
-    finish = done.filter(F.col("_least_cards") == 0).groupBy("run_id", "city_rank").agg(
-        F.min("page_no").alias("_finish"))
-    todo = frontier.join(done, ["run_id", "city_rank", "page_no"], "left_anti")
-    return (todo.join(finish, ["run_id", "city_rank"], "left")
-            .filter(F.col("_finish").isNull() | (F.col("page_no") < F.col("_finish")))
+    # A page past the frontier can't end it, so the end of results is found among the frontier's own pages.
+    finish = F.min(F.when(F.col("_least_cards") == 0, F.col("page_no"))).over(Window.partitionBy("run_id", "city_rank"))
+    return (frontier.join(done, ["run_id", "city_rank", "page_no"], "left").withColumn("_finish", finish)
+            .filter(F.col("_least_cards").isNull() & (F.col("_finish").isNull() | (F.col("page_no") < F.col("_finish"))))
             .select("run_id", "spec_id", "city_rank", "page_no", "city", "url"))
 
 
