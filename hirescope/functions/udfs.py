@@ -36,7 +36,8 @@ def _details(html: pd.Series) -> pd.Series:
 
 
 def _page_text(html: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([html_helpers.heading_and_text(h) or {} for h in html], columns=PAGE_TEXT.fieldNames())
+    unreadable = dict.fromkeys(PAGE_TEXT.fieldNames())
+    return pd.DataFrame([html_helpers.heading_and_text(h) or unreadable for h in html], columns=PAGE_TEXT.fieldNames())
 
 
 parse_cards = F.pandas_udf(_cards, T.ArrayType(schemas.CARD)).asNondeterministic()
