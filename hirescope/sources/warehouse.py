@@ -15,11 +15,8 @@ _OWN_LOADS: dict[str, list[tuple[float, str]]] = {}
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """The session's warehouse folder, which must be a shared one on a cluster."""
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    if not spark.sparkContext.master.startswith("local") and root.startswith(("/", "file:")):
-        raise RuntimeError("set spark.sql.warehouse.dir to a shared folder for this job")
-    return root
+    """The session's warehouse folder. On a cluster all machines must share it; a mounted folder has a local path too."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def load_table(df: DataFrame, name: str = "jobs", location_root: str | None = None) -> DataFrame:
@@ -35,6 +32,8 @@ def load_table(df: DataFrame, name: str = "jobs", location_root: str | None = No
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     path = f"{root}/load_{stamp}_{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
+    if not spark.read.schema(df.schema).parquet(path).inputFiles():  # even an empty table has a file
+        raise RuntimeError(f"the rows written to {path} are not there: set spark.sql.warehouse.dir to a folder that all machines share")
     columns = [(f.name, f.dataType) for f in df.schema.fields]
     if spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema.fields] == columns:
         spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
