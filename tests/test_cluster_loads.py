@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from hirescope.plans import exports
+from hirescope.plans import exports, refresh
 
 JOBS = [
     exports.csv_exports_scan,
+    refresh.daily_refresh,
 ]
 
 
