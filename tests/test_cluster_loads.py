@@ -9,6 +9,7 @@ from hirescope.plans import exports, refresh
 JOBS = [
     exports.csv_exports_scan,
     refresh.daily_refresh,
+    exports.csv_exports_to_jobs,
 ]
 
 
