@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from hirescope.plans import exports, refresh
+from hirescope.plans import exports, refresh, scrape
 
 JOBS = [
     exports.csv_exports_scan,
     refresh.daily_refresh,
     exports.csv_exports_to_jobs,
+    scrape.failed_detail_pages,
 ]
 
 
