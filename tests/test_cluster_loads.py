@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from hirescope.plans import exports, refresh, scrape
+from hirescope.plans import exports, refresh, scrape, warehouse
 
 JOBS = [
     exports.csv_exports_scan,
     refresh.daily_refresh,
     exports.csv_exports_to_jobs,
     scrape.failed_detail_pages,
+    warehouse.jobs_build,
 ]
 
 
