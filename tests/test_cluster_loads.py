@@ -12,6 +12,7 @@ JOBS = [
     exports.csv_exports_to_jobs,
     scrape.failed_detail_pages,
     warehouse.jobs_build,
+    scrape.detail_page_intake,
 ]
 
 
