@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hirescope.plans import exports, refresh, scrape, warehouse
+from hirescope.plans import exports, refresh, scrape, streams, warehouse
 
 JOBS = [
     exports.csv_exports_scan,
@@ -13,6 +13,7 @@ JOBS = [
     scrape.failed_detail_pages,
     warehouse.jobs_build,
     scrape.detail_page_intake,
+    streams.jobs_stream_upsert,
 ]
 
 
