@@ -14,6 +14,7 @@ JOBS = [
     warehouse.jobs_build,
     scrape.detail_page_intake,
     streams.jobs_stream_upsert,
+    warehouse.jobs_table_load,
 ]
 
 
