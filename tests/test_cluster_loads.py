@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hirescope.plans import exports, refresh, scrape, streams, warehouse
+from hirescope.plans import crawl, exports, refresh, scrape, streams, warehouse
 
 JOBS = [
     exports.csv_exports_scan,
@@ -15,6 +15,7 @@ JOBS = [
     scrape.detail_page_intake,
     streams.jobs_stream_upsert,
     warehouse.jobs_table_load,
+    crawl.listings_extract,
 ]
 
 
