@@ -16,6 +16,7 @@ JOBS = [
     streams.jobs_stream_upsert,
     warehouse.jobs_table_load,
     crawl.listings_extract,
+    refresh.jobs_upsert_runs,
 ]
 
 
