@@ -17,6 +17,7 @@ JOBS = [
     warehouse.jobs_table_load,
     crawl.listings_extract,
     refresh.jobs_upsert_runs,
+    streams.listings_stream,
 ]
 
 
