@@ -18,6 +18,7 @@ JOBS = [
     crawl.listings_extract,
     refresh.jobs_upsert_runs,
     streams.listings_stream,
+    warehouse.report_book,
 ]
 
 
