@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import WS_RUN, strip
+from hirescope.llm.tables import staged
 from hirescope.operators.reports import company_name_key
 
 
@@ -35,24 +36,30 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, bands: int = 1
     `docs` holds job_url and `sh` (shingle array). With 12 bands of 5 hashes a pair at Jaccard 0.9
     becomes a candidate with probability above 0.999, at 0.8 above 0.97; every candidate is then
     verified with its exact Jaccard similarity, so no pair below the threshold is reported.
+
+    Shingles are several times longer than the text they come from, so only their 64-bit hashes are
+    stored, once, and only the sets of candidates are compared.
     """
-    sets = docs.filter(F.col("sh").isNotNull()).withColumn(
-        "set_key", F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256)).checkpoint()
-    classes = sets.groupBy("set_key").agg(F.min("job_url").alias("rep"), F.first("sh").alias("sh"))
-    n_hash = bands * rows
-    mins = [F.array_min(F.transform("sh", lambda s, i=i: F.xxhash64(s, F.lit(i)))).alias(f"h{i}") for i in range(n_hash)]
-    sig = classes.select("set_key", "rep", *mins)
-    band_rows = sig.select("set_key", F.explode(F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("bucket"))
-        for b in range(bands)])).alias("b")).select("set_key", "b.band", "b.bucket")
+    def least(i):
+        return F.array_min(F.transform("sh", lambda s: F.xxhash64(s, F.lit(i))))
+
+    hashes = F.array_sort(F.transform("sh", lambda s: F.xxhash64(s)))
+    buckets = F.array(*[F.xxhash64(*[least(b * rows + r) for r in range(rows)]) for b in range(bands)])
+    stored = staged(docs.select("job_url", hashes.alias("hashes"), buckets.alias("buckets"))
+                    .withColumn("set_key", F.unhex(F.md5(F.array_join(F.col("hashes").cast("array<string>"), ",")))), "shingles")
+    sets = stored.filter(F.col("set_key").isNotNull())
+    classes = sets.groupBy("set_key").agg(F.min("job_url").alias("rep"), F.first("buckets").alias("buckets"))
+    band_rows = classes.select("set_key", "rep", F.posexplode("buckets").alias("band", "bucket"))
     left, right = band_rows.alias("l"), band_rows.alias("r")
-    cand = (left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.bucket") == F.col("r.bucket"))
-                      & (F.col("l.set_key") < F.col("r.set_key")))
-            .select(F.col("l.set_key").alias("ka"), F.col("r.set_key").alias("kb")).distinct())
-    sa, sb = classes.select(F.col("set_key").alias("ka"), F.col("sh").alias("sa")), \
-        classes.select(F.col("set_key").alias("kb"), F.col("sh").alias("sb"))
-    jac = (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).cast("double")
-    similar = (cand.join(sa, "ka").join(sb, "kb").select("ka", "kb", jac.alias("jaccard"))
+    # Written first, so that Spark knows how few candidates there are before it moves any set to them.
+    cand = staged(left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.bucket") == F.col("r.bucket"))
+                            & (F.col("l.set_key") < F.col("r.set_key")))
+                  .select(F.col("l.set_key").alias("ka"), F.col("r.set_key").alias("kb"),
+                          F.col("l.rep").alias("ra"), F.col("r.rep").alias("rb")).distinct(), "candidates")
+    sa, sb = (sets.select(F.col("job_url").alias(rep), F.col("hashes").alias(name)) for rep, name in (("ra", "sa"), ("rb", "sb")))
+    shared = F.size(F.array_intersect("sa", "sb"))
+    jac = (shared / (F.size("sa") + F.size("sb") - shared)).cast("double")
+    similar = (cand.join(sa, "ra").join(sb, "rb").select("ka", "kb", jac.alias("jaccard"))
                .filter(F.col("jaccard") >= threshold))
     members = sets.select("set_key", "job_url")
     same = members.alias("x").join(members.alias("y"), (F.col("x.set_key") == F.col("y.set_key"))

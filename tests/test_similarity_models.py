@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import tempfile
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from hirescope.operators import models, similarity
 from hirescope.operators.cleaning import build_jobs
 from hirescope.operators.runs import RunStore
-from hirescope.session import table
+from hirescope.session import checkpoint_root, table
 
 
 def test_near_duplicates_against_brute_force(spark):
@@ -143,3 +144,18 @@ def test_salary_estimate_on_held_out_postings(spark, data_root):
         errors = rows.filter(held & F.col("salary_lpa_min").isNotNull()).join(models.salary_estimate(known), "job_url").agg(
             F.avg(F.abs(F.col("salary_lpa_min") - F.col("predicted_salary"))), F.avg(F.abs(F.col("salary_lpa_min") - middle))).first()
         assert errors[0] <= most * errors[1]
+
+
+def test_near_duplicates_store_less_than_their_shingles(spark):
+    # Made-up descriptions of 300 words each; every other one is the one before it with another last word.
+    texts = [" ".join(f"word{(i // 2) * 300 + k}" for k in range(299)) + f" end{i}" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string").select(
+        F.format_string("u%03d", "n").alias("job_url"), similarity.shingles(F.col("text")).alias("sh"))
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def stored():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored()
+    assert similarity.near_duplicate_pairs(docs).count() == 200
+    assert stored() - before < docs.agg(F.sum(F.length(F.array_join("sh", "")))).first()[0] / 3
