@@ -1,13 +1,13 @@
 """The page-parsing UDFs: search-result cards, detail-page candidates, and a detail page's text alone.
 
-They are Arrow-batched pandas UDFs marked non-deterministic, so Catalyst evaluates each page once
-even when later filters read several fields of the result. The helper module is shipped to the
-Python workers by value, so workers need no installed copy of this package.
+They are marked non-deterministic, so Catalyst evaluates each page once even when later filters read
+several fields of the result. Pages are large, so they go to the Python workers in small row batches
+instead of Arrow's, which hold thousands of rows: a worker's memory doesn't grow with the table. The
+helper module is shipped to the workers by value, so they need no installed copy of this package.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,22 +24,6 @@ DETAIL_PARSE = T.StructType([
 
 PAGE_TEXT = T.StructType([T.StructField("title", T.StringType()), T.StructField("body_text", T.StringType())])
 
-
-def _cards(html: pd.Series, url: pd.Series) -> pd.Series:
-    return pd.Series([html_helpers.listing_cards(h, u) if isinstance(h, str) else None
-                      for h, u in zip(html, url)], dtype=object)
-
-
-def _details(html: pd.Series) -> pd.Series:
-    return pd.DataFrame([html_helpers.detail_candidates(h if isinstance(h, str) else None) for h in html],
-                        columns=[f.name for f in DETAIL_PARSE.fields])
-
-
-def _page_text(html: pd.Series) -> pd.DataFrame:
-    unreadable = dict.fromkeys(PAGE_TEXT.fieldNames())
-    return pd.DataFrame([html_helpers.heading_and_text(h) or unreadable for h in html], columns=PAGE_TEXT.fieldNames())
-
-
-parse_cards = F.pandas_udf(_cards, T.ArrayType(schemas.CARD)).asNondeterministic()
-parse_detail = F.pandas_udf(_details, DETAIL_PARSE).asNondeterministic()
-parse_page_text = F.pandas_udf(_page_text, PAGE_TEXT).asNondeterministic()
+parse_cards = F.udf(html_helpers.listing_cards, T.ArrayType(schemas.CARD), useArrow=False).asNondeterministic()
+parse_detail = F.udf(html_helpers.detail_candidates, DETAIL_PARSE, useArrow=False).asNondeterministic()
+parse_page_text = F.udf(html_helpers.heading_and_text, PAGE_TEXT, useArrow=False).asNondeterministic()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +22,8 @@ _SPLIT = T.StructType([
 ])
 
 
-def _split(content: pd.Series) -> pd.DataFrame:
-    rows = [csv_records.split_records(c) if isinstance(c, str) else None for c in content]
-    return pd.DataFrame({"header": [r["header"] if r else None for r in rows],
-                         "records": [r["records"] if r else None for r in rows]})
-
-
-split_csv = F.pandas_udf(_split, _SPLIT).asNondeterministic()
+# A file can be large, so few at a time go to a Python worker: row batches instead of Arrow's.
+split_csv = F.udf(csv_records.split_records, _SPLIT, useArrow=False).asNondeterministic()
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirescope.functions import html
 from hirescope.operators import details as D
 from hirescope.operators import listings as L
+from hirescope.plans import scrape
 from hirescope.schemas import LISTING_PAGES, SEARCH_SPECS
 
 BASE = "https://www.board.example"
@@ -116,3 +118,10 @@ def test_page_text_needs_no_candidates_and_nested_pages_stay_cheap():
     found = html.detail_candidates(page)
     assert found["body_text"] == html.heading_and_text(page)["body_text"]
     assert found["salary_label_lines"] == ["Data Analyst", "Salary: 5-7 Lacs", "End"]
+
+
+@pytest.mark.parametrize("job", [scrape.job_details_extract], ids=lambda job: job.__name__)
+def test_pages_reach_python_in_small_batches(spark, data_root, job):
+    """Arrow's batches hold thousands of pages, which a worker would have in memory at once."""
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
