@@ -120,7 +120,7 @@ def test_page_text_needs_no_candidates_and_nested_pages_stay_cheap():
     assert found["salary_label_lines"] == ["Data Analyst", "Salary: 5-7 Lacs", "End"]
 
 
-@pytest.mark.parametrize("job", [scrape.job_details_extract, scrape.page_text], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [scrape.job_details_extract, scrape.page_text, scrape.page_metadata], ids=lambda job: job.__name__)
 def test_pages_reach_python_in_small_batches(spark, data_root, job):
     """Arrow's batches hold thousands of pages, which a worker would have in memory at once."""
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
