@@ -12,7 +12,7 @@ from hirescope.functions import html
 from hirescope.operators import details as D
 from hirescope.operators import listings as L
 from hirescope.session import table
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 FOLDERS = ["sf0.01", "odd"]
 

@@ -90,5 +90,5 @@ def test_details_csv_reader_matches_scan(spark, data_root):
     df = spark.createDataFrame(exports[exports.export_id.isin(good_ids)]
                                [["export_id", "run_id", "file_name", "exported_at", "content"]], CSV_EXPORTS)
     want = csv.scan_exports(df).select(*JOB_DETAILS_COLUMNS).collect()
-    from conftest import assert_same_rows
+    from row_checks import assert_same_rows
     assert_same_rows([tuple(x) for x in got], [tuple(x) for x in want])

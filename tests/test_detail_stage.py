@@ -17,7 +17,7 @@ from hirescope.operators.descriptions import clean_description
 from hirescope.operators.intake import PageStore
 from hirescope.plans import scrape
 from hirescope.session import table
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from test_crawl_brute_force import FOLDERS, brute_listings, pages
 
 LOG = ["intake_date", "fetches", "pages", "new_postings", "refreshed_postings", "outdated_pages", "known_postings"]

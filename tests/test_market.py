@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from hirescope.operators.market import description_skills
 from hirescope.plans import market, warehouse
 from test_reference_sql import duck

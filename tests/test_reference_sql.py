@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from hirescope.plans import crawl, exports, history, refresh, reference_sql, streams, warehouse
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 MODULES = (warehouse, history, crawl, refresh, streams, exports)
 TABLES = ("posting_records", "search_specs", "listing_pages", "detail_pages", "csv_exports")

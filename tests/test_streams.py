@@ -16,7 +16,7 @@ from hirescope.operators.cleaning import build_jobs
 from hirescope.session import table
 from hirescope.streaming import fetches, jobs, listings
 from hirescope.streaming.changelog import ChangeLog
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 
 def split_source(src_dir: str, name: str, parts: int, order: str, reverse_last: bool = True) -> tuple[str, list]:
