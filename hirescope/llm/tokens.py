@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
-from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+# Spark runs a task on every core already; the tokenizer's own threads would only compete with them.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 # White space other than these two may join its neighbours into one token, so such texts are encoded whole.
 _OTHER_SPACE = re.compile(r"[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-# Distinct pieces whose ids a worker remembers (about 200 bytes each); two thirds of it where white space is dropped,
-# as words then come in fewer forms.
+# A word of Latin letters and the ASCII signs after it. The tokenizers split there; an apostrophe may start a token such as 's.
+_SIGNED = re.compile(r"([ \n]*[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+)([!-&(-/:-@\[-`{-~]+)")
+# Distinct pieces whose ids a worker remembers (about 200 bytes each).
 REMEMBERED = 1_200_000
 # Texts that are encoded together.
 TEXTS = 128
@@ -31,33 +34,52 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+class _Remembered(dict):
+    """Ids by piece. `passing` has those that serve only the texts at hand."""
+
+    def __init__(self):
+        self.passing: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        return self.passing[piece]
+
+
 class Encoder:
     """Encodes texts piece by piece: a word with the white space before it, or without where the tokenizer drops it.
 
     The tokenizers split between a word and the white space after it in any case, so the ids of a text are
-    those of its pieces in a row. Words recur, so most pieces are looked up instead of being encoded.
+    those of its pieces in a row. Words recur, so most pieces are looked up instead of being encoded, and a
+    new piece that ends in signs is put together from its word and its signs. `memory` is the share of
+    `REMEMBERED` pieces that may be kept.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, memory: float = 1.0):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
+        self.known, self.memory = _Remembered(), memory
         spaced, bare, empty = self._encode(["\n a", "a", " "])
-        drops_space = spaced == bare and not empty
-        self.pieces, self.share = (str.split, 2 / 3) if drops_space else (_PIECE.findall, 1)
+        self.pieces = str.split if spaced == bare and not empty else _PIECE.findall
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, new: set[str]) -> None:
+        """Makes the ids of new pieces known, for the texts at hand alone once the memory is full of frequent pieces."""
+        known = self.known
+        known.passing = {}
+        ids = known if len(known) + len(new) <= REMEMBERED * self.memory else known.passing
+        signed = [match.group(0, 1, 2) for match in map(_SIGNED.fullmatch, new) if match]
+        parts = new.difference(piece for piece, _, _ in signed).union(part for _, *both in signed for part in both)
+        parts = list(filterfalse(known.__contains__, parts))
+        ids.update(zip(parts, self._encode(parts)))
+        ids.update([(piece, known[word] + known[signs]) for piece, word, signs in signed])
+
     def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null and empty texts."""
         whole = [i for i, text in enumerate(texts) if text and _OTHER_SPACE.search(text)]
         ids = dict(zip(whole, self._encode([texts[i] for i in whole])))
         pieces = [self.pieces(text) if text and i not in ids else [] for i, text in enumerate(texts)]
-        new = list(set(chain.from_iterable(pieces)).difference(self.known))
+        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(pieces))))
         known = self.known
-        if len(known) + len(new) > REMEMBERED * self.share:  # the frequent pieces are known by now; new ones serve once
-            known = ChainMap({}, known)
-        known.update(zip(new, self._encode(new)))
         return [np.frombuffer(ids[i] if i in ids else b"".join(map(known.__getitem__, own)), "<u4") for i, own in enumerate(pieces)]
 
     def encode_column(self, column: pa.Array) -> Iterator[np.ndarray]:
@@ -67,6 +89,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(vocabulary: str) -> Encoder:
+def encoder(vocabulary: str, memory: float = 1.0) -> Encoder:
     """The worker's encoder, kept from task to task."""
-    return Encoder(vocabulary)
+    return Encoder(vocabulary, memory)

@@ -41,6 +41,18 @@ def test_pieces_encode_like_whole_texts(path, monkeypatch):
         assert got.tolist() == ids(path, text), repr(text)[:100]
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_a_word_is_encoded_once_whatever_signs_follow(path, monkeypatch):
+    with open(path, encoding="utf-8") as file:
+        encoder = tokens.Encoder(file.read())
+    encoded, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: encoded.extend(texts) or encode(texts))
+    signs = [",", ".", "!", "###", "...", "\"", "',", ".'", "|>", "-", "_"]
+    text = " ".join(["début", *(f"début{s}" for s in signs), *(f"début{s}s" for s in signs)])
+    assert encoder.encode_all([text])[0].tolist() == ids(path, text)
+    assert not {"début,", " début,", "début###", " début###"} & set(encoded)
+
+
 def documents(spark, texts):
     rows = [((i * 7) % len(texts), t, 1) for i, t in enumerate(texts)] + [(None, "no id", 1), (3, "again", 1), (3, "again", 1)]
     return spark.createDataFrame(rows, "doc_id long, text string, start int"), rows
