@@ -28,6 +28,13 @@ REMEMBERED = 1_200_000
 TEXTS = 128
 
 
+def _spaced_words(text: str) -> list[str]:
+    """The words of a text, each with the white space before it."""
+    if any(mark in text for mark in ("  ", "\n\n", " \n", "\n ", "\0")):
+        return _PIECE.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")  # several times faster
+
+
 def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """Reads a tokenizer's JSON file (a few MB) where the session runs and sends it to the workers."""
     with open(path, encoding="utf-8") as file:
@@ -57,7 +64,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known, self.memory = _Remembered(), memory
         spaced, bare, empty = self._encode(["\n a", "a", " "])
-        self.pieces = str.split if spaced == bare and not empty else _PIECE.findall
+        self.pieces = str.split if spaced == bare and not empty else _spaced_words
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -41,6 +41,22 @@ def test_pieces_encode_like_whole_texts(path, monkeypatch):
         assert got.tolist() == ids(path, text), repr(text)[:100]
 
 
+def test_spaced_words_are_the_whole_text():
+    for text in ["a b\nc", " a b ", "a  b\n\nc", "a\0b c", "\na", " "]:
+        pieces = tokens._spaced_words(text)
+        assert "".join(pieces) == text
+        assert all(len(piece.split()) <= 1 for piece in pieces)
+
+
+def test_an_encoder_with_less_memory_remembers_less(monkeypatch):
+    with open(WORDS, encoding="utf-8") as file:
+        encoder = tokens.Encoder(file.read(), memory=0.1)
+    monkeypatch.setattr(tokens, "REMEMBERED", 500)
+    for text in ("made up " + " ".join(f"{a}{b}x" for b in "abcdef") for a in "abcdefghijklmnopqrstuvwxyz"):
+        assert encoder.encode_all([text])[0].tolist() == ids(WORDS, text)
+    assert 0 < len(encoder.known) <= 50
+
+
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_a_word_is_encoded_once_whatever_signs_follow(path, monkeypatch):
     with open(path, encoding="utf-8") as file:
