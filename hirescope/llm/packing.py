@@ -69,9 +69,9 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequence, offset
 
 
-def _pieces(vocabulary, end_id: int, longest: int):
+def _pieces(vocabulary, end_id: int, longest: int, memory: float):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary.value).encode_column
+        encode = encoder(vocabulary.value, memory).encode_column
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
@@ -86,17 +86,17 @@ def _pieces(vocabulary, end_id: int, longest: int):
     return cut
 
 
-def pack(docs: DataFrame, vocabulary_file: str, end_id: int = 1, capacity: Capacity = Capacity()) -> DataFrame:
+def pack(docs: DataFrame, vocabulary_file: str, end_id: int = 1, capacity: Capacity = Capacity(), memory: float = 1.0) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     Each text is encoded whole (null counts as empty) and followed by `end_id`. Only documents longer than a
     sequence are cut. Repeated rows are packed each; an empty table gives no rows. Only `doc_id` and `text`
-    are read.
+    are read. Workers remember the ids of frequent words, about 240 MB each; `memory` is the share of it that they may use.
     """
     share_package(docs.sparkSession)
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)
     longest = min(capacity.tokens, int(capacity.attention**0.5))
-    pieces = staged(in_python(docs.select("doc_id", "text"), _pieces(vocabulary, end_id, longest),
+    pieces = staged(in_python(docs.select("doc_id", "text"), _pieces(vocabulary, end_id, longest, memory),
                               "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
     groups = max(1, round(pieces.count() / GROUP_PIECES))
 
