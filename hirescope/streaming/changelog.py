@@ -17,12 +17,14 @@ from hirescope.session import source_state_dir
 
 
 def stream_of(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table `name` of `source_dir` read as a file stream, oldest files first."""
-    reader = (spark.readStream.schema(schemas.SOURCES[name]).option("pathGlobFilter", f"{name}*.parquet")
-              .option("latestFirst", "false"))
+    """Table `name` of `source_dir` read as a file stream, oldest files first.
+
+    The table may be one file, several files whose names begin with its name, or a folder of files.
+    """
+    reader = spark.readStream.schema(schemas.SOURCES[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
 
 
 def state_dir(spark: SparkSession, job: str, source_dir: str) -> str:

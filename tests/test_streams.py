@@ -55,6 +55,22 @@ def test_jobs_upsert_stream_with_restart(spark, sf):
     assert got.exceptAll(expected).count() == 0
 
 
+def as_folder(src_dir: str, name: str) -> str:
+    """A source folder whose table `name` is itself a folder of files, as Spark writes tables."""
+    folder, chunks = split_source(src_dir, name, 3, "run_id")
+    os.mkdir(os.path.join(folder, f"{name}.parquet"))
+    for i, chunk in enumerate(chunks):
+        write_part(os.path.join(folder, f"{name}.parquet"), "part", i, chunk)
+    return folder
+
+
+def test_jobs_upsert_stream_reads_a_table_of_many_files(spark, sf):
+    got = jobs.jobs_upsert_stream(spark, as_folder(sf, "posting_records"))
+    expected = build_jobs(table(spark, sf, "posting_records"))
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
+
+
 def test_skill_demand_stream_matches_batch_after_a_restart(spark, sf, monkeypatch):
     monkeypatch.setattr(ChangeLog, "FOLD", 2)
     folder, chunks = split_source(sf, "posting_records", 4, "scraped_at")
