@@ -71,6 +71,13 @@ def test_jobs_upsert_stream_reads_a_table_of_many_files(spark, sf):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_listings_stream_reads_a_table_of_many_files(spark, sf):
+    got = listings.listings_live(spark, as_folder(sf, "listing_pages"))
+    expected = L.listings(table(spark, sf, "listing_pages")).select(*got.columns)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
+
+
 def test_skill_demand_stream_matches_batch_after_a_restart(spark, sf, monkeypatch):
     monkeypatch.setattr(ChangeLog, "FOLD", 2)
     folder, chunks = split_source(sf, "posting_records", 4, "scraped_at")
