@@ -91,7 +91,7 @@ def pack(docs: DataFrame, vocabulary_file: str, end_id: int = 1, capacity: Capac
 
     Each text is encoded whole (null counts as empty) and followed by `end_id`. Only documents longer than a
     sequence are cut. Repeated rows are packed each; an empty table gives no rows. Only `doc_id` and `text`
-    are read. Workers remember the ids of frequent words, about 240 MB each; `memory` is the share of it that they may use.
+    are read. Workers remember the ids of frequent words, about 80 MB each; `memory` is the share of it that they may use.
     """
     share_package(docs.sparkSession)
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)

@@ -69,6 +69,18 @@ def test_a_word_is_encoded_once_whatever_signs_follow(path, monkeypatch):
     assert not {"début,", " début,", "début###", " début###"} & set(encoded)
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_a_word_of_many_texts_is_encoded_once_even_without_memory(path, monkeypatch):
+    with open(path, encoding="utf-8") as file:
+        encoder = tokens.Encoder(file.read(), memory=0)
+    encoded, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: encoded.extend(texts) or encode(texts))
+    for got in encoder.encode_column(pa.array(["so Quibblewick"] * 1_000)):
+        assert got.tolist() == ids(path, "so Quibblewick")
+    assert [piece.strip() for piece in encoded].count("Quibblewick") == 1
+    assert not encoder.known
+
+
 def documents(spark, texts):
     rows = [((i * 7) % len(texts), t, 1) for i, t in enumerate(texts)] + [(None, "no id", 1), (3, "again", 1), (3, "again", 1)]
     return spark.createDataFrame(rows, "doc_id long, text string, start int"), rows
