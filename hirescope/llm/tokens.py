@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import filterfalse, pairwise
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,15 @@ from hirescope.llm.words import text_slices
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 # White space other than these two may join its neighbours into one token, so such texts are encoded whole.
 _OTHER_SPACE = "[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-# A word of Latin letters and the ASCII signs after it. The tokenizers split there; an apostrophe may start a token such as 's.
-_SIGNED = re.compile(r"([ \n]*[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+)([!-&(-/:-@\[-`{-~]+)")
+# The tokenizers split between a word of Latin letters and the ASCII signs after it; an apostrophe may start a token such as 's.
+_LATIN = re.compile(r"[ \n]*[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+")
+_SIGNS = string.punctuation.replace("'", "")
 # Distinct pieces whose ids a worker remembers (about 200 bytes each).
 REMEMBERED = 400_000
+# Texts are encoded in slices of about this many bytes: the larger, the fewer times a word is looked up.
+SLICE_BYTES = 4_000_000
 # Pieces that the tokenizer encodes in one call; its results take far more memory than their ids.
-TOGETHER = 1_000
+TOGETHER = 200
 
 
 def _cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.StringArray]:
@@ -76,11 +80,12 @@ class Encoder:
     def _learn(self, new: set[str]) -> dict[str, bytes]:
         """The ids of new pieces and of their parts, which are remembered while there is room."""
         known = self.known
-        signed = [match.group(0, 1, 2) for match in map(_SIGNED.fullmatch, (piece for piece in new if not piece[-1:].isalnum())) if match]
-        parts = new.difference(piece for piece, _, _ in signed).union(part for _, *both in signed for part in both)
+        words = ((piece, piece.rstrip(_SIGNS)) for piece in new)
+        signed = {piece: (word, piece[len(word):]) for piece, word in words if len(word) < len(piece) and _LATIN.fullmatch(word)}
+        parts = (new - signed.keys()).union(chain.from_iterable(signed.values()))
         parts = list(filterfalse(known.__contains__, parts))
         ids = dict(zip(parts, self._encode(parts)))
-        for piece, *both in signed:
+        for piece, both in signed.items():
             ids[piece] = b"".join(ids[part] if part in ids else known[part] for part in both)
         if len(known) + len(ids) <= REMEMBERED * self.memory:
             known.update(ids)
@@ -115,7 +120,7 @@ class Encoder:
         """The ids of each text of an Arrow column, in order, as little-endian unsigned 32-bit integers; none for null
         and empty texts."""
         whole = pc.match_substring_regex(column, _OTHER_SPACE).fill_null(False)
-        for row, data, offsets in text_slices(pc.if_else(whole, "", column)):
+        for row, data, offsets in text_slices(pc.if_else(whole, "", column), SLICE_BYTES):
             ids, starts = self._encode_slice(data, offsets)
             for i, (start, end) in enumerate(pairwise(starts.tolist()), row):
                 yield np.frombuffer(self._encode([column[i].as_py()])[0], "<u4") if whole[i].as_py() else ids[start:end]
