@@ -11,9 +11,21 @@ from hirescope.llm import exact_dedup, language_id, mixing, near_duplicates, pac
 from hirescope.llm.tables import staged
 from hirescope.session import table
 
+# Texts go to the Python workers about this many bytes at a time. Spark's own limit is far higher, and an executor
+# holds several copies of a batch for every core.
+BATCH_BYTES = 4_000_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Applies `BATCH_BYTES` to the session, unless it has a limit of its own."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, str(BATCH_BYTES))
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that have a language; texts without any letter go, whether or not any text is labelled."""
+    small_batches(spark)
     model = language_id.fit(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
@@ -28,6 +40,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates, and every document without an id."""
+    small_batches(spark)
     found = near_duplicates.near_duplicates(docs)
     leaving = found.filter("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(leaving, "doc_id", "left_anti").select(*docs.columns)
@@ -40,7 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places every document in training sequences of 4096 tokens. Workers keep what they remember, so other stages pay for it too."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), memory=0.45)
+    small_batches(spark)
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), memory=0.25)
 
 
 STAGES = [

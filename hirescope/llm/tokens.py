@@ -63,7 +63,7 @@ class Encoder:
     The tokenizers split between a word and the white space after it in any case, so the ids of a text are
     those of its pieces in a row. Arrow numbers the distinct pieces of many texts, and only those are looked up
     or, if new, encoded. A new piece that ends in signs is put together from its word and its signs. `memory` is
-    the share of `REMEMBERED` pieces that may be kept.
+    the share of `REMEMBERED` pieces that may be kept, and of `SLICE_BYTES` that are encoded at a time.
     """
 
     def __init__(self, vocabulary: str, memory: float = 1.0):
@@ -120,7 +120,8 @@ class Encoder:
         """The ids of each text of an Arrow column, in order, as little-endian unsigned 32-bit integers; none for null
         and empty texts."""
         whole = pc.match_substring_regex(column, _OTHER_SPACE).fill_null(False)
-        for row, data, offsets in text_slices(pc.if_else(whole, "", column), SLICE_BYTES):
+        sliced = pc.if_else(whole, "", column) if pc.any(whole).as_py() else column
+        for row, data, offsets in text_slices(sliced, int(SLICE_BYTES * self.memory)):
             ids, starts = self._encode_slice(data, offsets)
             for i, (start, end) in enumerate(pairwise(starts.tolist()), row):
                 yield np.frombuffer(self._encode([column[i].as_py()])[0], "<u4") if whole[i].as_py() else ids[start:end]

@@ -74,7 +74,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -
     size = 1 << max(21, len(data).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    terms = sums[1:]  # worked on in place: these arrays are eight times as large as the texts
+    terms[:] = lower
+    terms += np.uint64(1)
+    terms *= up[: len(data)]
+    np.cumsum(terms, out=terms)
     hashes = (sums[ends] - sums[starts]) * down[starts]
     return mix(hashes + (ends - starts).astype(np.uint64)), rows
 

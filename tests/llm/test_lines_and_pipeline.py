@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hirescope.llm import line_dedup
+from hirescope.llm.words import word_hashes
 
 
 def distance_at_most_one(a, b):
@@ -85,3 +91,27 @@ def test_unlabelled_texts_stay(spark):
     docs = spark.createDataFrame([(i, text, None, "s", 1) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, None}
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    docs = spark.range(0, 300, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text"),
+                                            F.lit(None).cast("string").alias("lang"))
+    corpus_pipeline.identify_language(spark, docs.limit(1), "")
+    found = [row.bytes for row in docs.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) < corpus_pipeline.BATCH_BYTES + 200_000
+
+
+def test_hashing_words_takes_little_memory():
+    data = np.frombuffer(b"word " * 400_000, np.uint8)
+    offsets = np.array([0, len(data)])
+    word_hashes(data, offsets)  # the powers are kept from call to call
+    tracemalloc.start()
+    try:
+        word_hashes(data, offsets)
+        assert tracemalloc.get_traced_memory()[1] < 18 * len(data)
+    finally:
+        tracemalloc.stop()
